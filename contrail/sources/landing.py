@@ -127,11 +127,16 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
 def field_of(column: str) -> Column:
     """The raw text of declared ``column`` on a tagged line, by header position."""
     position = F.element_at(F.col("_positions"), F.lit(column.upper()))
-    return F.when(position.isNotNull(), F.element_at(F.col("_fields"), position))
+    return F.when(position.isNotNull(), F.try_element_at(F.col("_fields"), position))
+
+
+def with_raw_fields(tagged: DataFrame, schema: StructType) -> DataFrame:
+    """Adds ``_raw_<column>``: the text of each declared column, looked up once per line."""
+    return tagged.select("*", *[field_of(f.name).alias(f"_raw_{f.name}") for f in schema.fields])
 
 
 def typed_value(column: str, dtype) -> Column:
-    raw = field_of(column)
+    raw = F.col(f"_raw_{column}")
     if isinstance(dtype, IntegerType):
         return F.when(raw.rlike(INT_TEXT), raw.try_cast("int"))
     return raw
@@ -139,13 +144,13 @@ def typed_value(column: str, dtype) -> Column:
 
 def bad_int(column: str) -> Column:
     """True when the declared INT ``column`` holds a non-empty value that is not an int."""
-    raw = field_of(column)
+    raw = F.col(f"_raw_{column}")
     return raw.isNotNull() & ~F.coalesce(raw.rlike(INT_TEXT) & raw.try_cast("int").isNotNull(), F.lit(False))
 
 
 def parse_rows(tagged: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the data lines of ``tagged``, in the declared column order."""
-    data = tagged.where(F.col("_kind") == "data")
+    data = with_raw_fields(tagged.where(F.col("_kind") == "data"), schema)
     return data.select(*keep, *[typed_value(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -169,7 +174,7 @@ def parse_airports(lines: DataFrame) -> DataFrame:
 def rejected_flight_lines(lines: DataFrame) -> DataFrame:
     """Flight lines that cannot load cleanly, with the first reason and the first bad INT
     column in header order."""
-    tagged = tagged_lines(flight_lines(lines))
+    tagged = with_raw_fields(tagged_lines(flight_lines(lines)), schemas.FLIGHTS)
     int_columns = schemas.INT_FLIGHT_COLUMNS
     first_bad = F.least(
         *[
