@@ -21,7 +21,7 @@ from contrail.llm.labelled_samples import in_fold, labelled_sample
 from contrail.llm.text_arrays import BYTE_CODES, LOWER, RangeHash, expand, find_words, slices
 from contrail.sources.tables import read_input
 
-PER_LABEL = 3000
+PER_LABEL = 1500
 FEATURE_BITS = 18
 PREFIX_BYTES = (3, 4, 5, 6)
 #: Words of one chain; the field has no memory across chains.
@@ -73,14 +73,16 @@ def marginals(weight: np.ndarray, real: np.ndarray, pairs: np.ndarray) -> tuple[
     for t in range(1, length):
         now = (step.T @ forward[t - 1]) * local[t]
         forward[t] = np.where(real[t], now / now.sum(axis=0), forward[t - 1])
+    seen_pairs = np.zeros((2, 2))
     for t in range(length - 2, -1, -1):
-        now = step @ (backward[t + 1] * local[t + 1])
+        after = backward[t + 1] * local[t + 1]
+        now = step @ after
         backward[t] = np.where(real[t + 1], now / now.sum(axis=0), 1.0)
+        joint = forward[t][:, None] * step[:, :, None] * after[None]
+        seen_pairs += (joint * (real[t + 1] / joint.sum(axis=(0, 1)))).sum(axis=2)
     both = forward * backward
     chance = both[:, 1] / both.sum(axis=1)
-    joint = forward[:-1, :, None] * step[None, :, :, None] * (backward[1:] * local[1:])[:, None]
-    joint = np.where(real[1:, None, None], joint / joint.sum(axis=(1, 2), keepdims=True), 0)
-    return np.where(real, chance, 0), joint.sum(axis=(0, 3))
+    return np.where(real, chance, 0), seen_pairs
 
 
 def _word_tags(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -96,7 +98,7 @@ def _word_tags(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.
     return telling[features].any(axis=1) & toxic[text]
 
 
-def fit_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, rate: float = 0.5) -> ToxicityModel:
+def fit_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, rate: float = 0.5) -> ToxicityModel:
     """Fit the field by gradient ascent on the log likelihood of the derived tags."""
     model = ToxicityModel(np.zeros(1 << FEATURE_BITS), np.zeros((2, 2)))
     if not len(texts) or toxic.all() or not toxic.any():
