@@ -35,27 +35,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node``, ``component``: the smallest node id of its connected component, ignoring
     edge direction.
 
-    Minimum-label propagation: each round every node takes the smallest label among itself
-    and its neighbours, until no label changes (at most the graph's diameter rounds).
+    Alternating star contraction: a round first hangs every larger neighbour of a node, then
+    the node and its smaller neighbours, under the smallest neighbour. The number of
+    rounds grows with the logarithm of a component's size, not with its diameter. It ends
+    when a round changes no edge; then every edge leads to its component's smallest node.
     """
-    links = _checkpointed(undirected(edges))
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("component")))
-    for _ in range(MAX_ROUNDS):
-        offered = links.join(labels, links.src == labels.node).select(
-            links.dst.alias("node"), labels.component.alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component")
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        )
-        updated = _checkpointed(updated)
-        if changed.limit(1).count() == 0:
-            return updated
-        labels = updated
-    raise RuntimeError("connected components did not converge")
+    stars = _checkpointed(edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    state = _edge_digest(stars)
+    while True:
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+        larger = both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        larger = larger.where("src != dst").distinct()
+        least = larger.groupBy("src").agg(F.min("dst").alias("least"))
+        smaller = larger.join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        own = least.select("src", F.col("least").alias("dst"))
+        stars = _checkpointed(smaller.where("src != dst").unionByName(own).distinct())
+        before, state = state, _edge_digest(stars)
+        if state == before:
+            break
+    roots = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Number and content of the edges, whatever their order."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 
 
 def bfs_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
