@@ -39,7 +39,7 @@ _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)",
 
 #: Labelled blocks: words, share of linked words, the same of the block before and after,
 #: 1 in page furniture, 1 outside the page's article element; then 1 for article text.
-EXAMPLES = np.array([
+_EXAMPLES = np.array([
     [6, 1.00, 0, 0.00, 1, 1.00, 1, 1, 0], [1, 1.00, 1, 1.00, 1, 1.00, 1, 1, 0], [1, 1.00, 1, 1.00, 9, 0.00, 1, 1, 0],
     [9, 0.00, 1, 1.00, 8, 0.00, 1, 1, 0], [40, 0.00, 1, 1.00, 8, 0.00, 1, 1, 0], [14, 0.10, 90, 0.00, 0, 0.00, 1, 1, 0],
     [25, 0.00, 60, 0.00, 5, 0.20, 1, 0, 0], [60, 0.02, 80, 0.00, 40, 0.00, 1, 0, 0], [12, 0.00, 70, 0.00, 55, 0.00, 1, 0, 0],
@@ -47,6 +47,8 @@ EXAMPLES = np.array([
     [5, 0.20, 120, 0.00, 0, 0.00, 0, 1, 0], [70, 0.00, 3, 0.30, 60, 0.00, 0, 1, 0], [2, 1.00, 2, 1.00, 2, 1.00, 0, 0, 0],
     [4, 1.00, 60, 0.05, 3, 1.00, 0, 0, 0], [9, 0.90, 8, 0.90, 7, 1.00, 0, 0, 0], [12, 0.80, 90, 0.00, 9, 0.90, 0, 0, 0],
     [4, 0.00, 2, 1.00, 3, 1.00, 0, 0, 0], [7, 0.10, 4, 1.00, 5, 0.90, 0, 0, 0], [3, 0.00, 5, 1.00, 2, 1.00, 0, 0, 0],
+    [2, 1.00, 2, 1.00, 40, 0.00, 0, 0, 0], [1, 1.00, 3, 1.00, 8, 0.00, 0, 0, 0], [5, 1.00, 50, 0.00, 60, 0.00, 0, 0, 0],
+    [30, 0.00, 45, 0.00, 2, 1.00, 0, 0, 1], [6, 0.20, 3, 0.00, 1, 1.00, 0, 0, 1], [80, 0.02, 2, 1.00, 3, 1.00, 0, 0, 1],
     [9, 0.00, 8, 0.00, 45, 0.00, 0, 0, 1], [8, 0.00, 9, 0.00, 12, 0.00, 0, 0, 1], [2, 0.00, 80, 0.00, 60, 0.00, 0, 0, 1],
     [1, 0.00, 12, 0.00, 3, 0.00, 0, 0, 1], [5, 0.00, 30, 0.00, 10, 0.10, 0, 0, 1], [45, 0.00, 9, 0.00, 80, 0.00, 0, 0, 1],
     [90, 0.05, 45, 0.00, 70, 0.02, 0, 0, 1], [120, 0.10, 90, 0.00, 14, 0.10, 0, 0, 1], [35, 0.30, 60, 0.00, 50, 0.10, 0, 0, 1],
@@ -54,6 +56,13 @@ EXAMPLES = np.array([
 ])
 
 
+def labelled_blocks() -> np.ndarray:
+    """The examples, and each article text among them again where it would not be one: in page
+    furniture, and outside the article element."""
+    article = _EXAMPLES[_EXAMPLES[:, -1] == 1]
+    return np.concatenate([_EXAMPLES, article + [0, 0, 0, 0, 0, 0, 1, 0, -1], article + [0, 0, 0, 0, 0, 0, 0, 1, -1]])
+
+
 @dataclass
 class Block:
     text: str
@@ -164,7 +173,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", result: str = "text")
     or empty page, and one without article text, gives an empty text. Broken markup is read as
     far as it goes. Other columns pass through; one named ``result`` is replaced.
     """
-    tree = grow_tree(EXAMPLES)
+    tree = grow_tree(labelled_blocks())
     others = [c for c in pages.columns if c not in (html_col, result)]
     chosen = pages.select(*others, F.col(html_col).cast("string").alias(result))
 

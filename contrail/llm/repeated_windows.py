@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from contrail.llm.text_arrays import BYTE_CODES, NOT_SPACE, RangeHash, expand, find_words, leftmost_minimum, slices
 
 BUCKETS_PER_PARTITION = 4
+_ZSTD = pa.Codec("zstd", compression_level=3)
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Windows:
 @dataclass
 class Runs:
     """Packed strings: document, first window, number of windows, number of bytes, and the
-    high half of the hash of the gram that the windows share."""
+    some bits of the hash of the gram that the windows share."""
 
     doc: np.ndarray
     start: np.ndarray
@@ -55,11 +56,11 @@ class Runs:
 
 def _packed(numbers: np.ndarray | bytes) -> bytes:
     raw = numbers if isinstance(numbers, bytes) else np.ascontiguousarray(numbers).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + _ZSTD.compress(raw, asbytes=True)
 
 
 def _unpacked(blob: bytes) -> bytes:
-    return pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), codec="zstd", asbytes=True)
+    return _ZSTD.decompress(blob[8:], int.from_bytes(blob[:8], "little"), asbytes=True)
 
 
 def _joined(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -104,8 +105,9 @@ def _pack_slice(kind: Windows, buckets: int, ids: np.ndarray, data: np.ndarray,
     bucket = bucket[order]
     low = begins[start[kept]]
     size = ends[start[kept] + count[kept] + kind.length - 2] - low
-    shared = (grams[at[start[kept]]] >> np.uint64(32)).astype(np.int64)
-    runs = np.stack([doc[kept], within[kept], count[kept], size, shared], axis=1)
+    shared = (grams[at[start[kept]]] >> np.uint64(16) & np.uint64(0xFFFFFF)).astype(np.int64)
+    # A run of bytes is as long as its windows say, so only the difference is stored.
+    runs = np.stack([doc[kept], within[kept], count[kept], size - count[kept], shared], axis=1)
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
     for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
         strings = data[expand(low[a:b], size[a:b])]
@@ -119,6 +121,7 @@ def _read_runs(table: pa.Table) -> Runs:
     blobs = [np.frombuffer(_unpacked(x), np.int64).reshape(5, -1) for x in table["runs"].to_pylist() if x]
     data = [np.frombuffer(_unpacked(x), np.uint8) for x in table["strings"].to_pylist() if x]
     runs, data = np.concatenate(blobs, axis=1), np.concatenate(data)
+    runs[3] += runs[2]
     _, group, times = np.unique(runs[4], return_inverse=True, return_counts=True)
     chosen = times[group] > 1
     low = (np.cumsum(runs[3]) - runs[3])[chosen]

@@ -77,24 +77,28 @@ def _induce(codes: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.nda
     return array
 
 
-def _doubled(names: np.ndarray) -> np.ndarray:
-    """The suffix array by doubling the compared length until all suffixes differ."""
+def _doubled(names: np.ndarray, depth: int) -> np.ndarray:
+    """The suffix array by doubling the compared length until all suffixes differ, or until
+    it is ``depth``."""
     rank, length = names, 1
     while True:
         following = np.zeros_like(rank)
         following[:-length] = rank[length:] + 1
-        order = np.lexsort((following, rank))
-        differs = (np.diff(rank[order]) != 0) | (np.diff(following[order]) != 0)
+        both = rank * (len(rank) + 1) + following
+        order = np.argsort(both)
+        differs = np.diff(both[order]) != 0
         rank = np.empty_like(rank)
         rank[order] = np.concatenate([[0], np.cumsum(differs)])
         length *= 2
-        if differs.all() or length >= len(rank):
+        if differs.all() or length >= min(depth, len(rank)):
             return order
 
 
-def suffix_array(codes: np.ndarray) -> np.ndarray:
+def suffix_array(codes: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Start positions of all suffixes in ascending order. ``codes`` are whole numbers whose
-    last, and only the last, is zero."""
+    last, and only the last, is zero. With ``depth``, suffixes that share so many codes may
+    stand in any order among themselves."""
+    depth = depth or len(codes)
     if len(codes) < 3:
         return np.arange(len(codes))[::-1]
     rises = np.sign(np.diff(codes))
@@ -112,7 +116,7 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
     names[order] = np.concatenate([[0], np.cumsum(content[1:] != content[:-1])])
     distinct = names.max() + 1
     if distinct < len(names):
-        order = suffix_array(names) if distinct <= MOST_CODES_SCANNED else _doubled(names)
+        order = suffix_array(names, depth) if distinct <= MOST_CODES_SCANNED else _doubled(names, depth)
     return _induce(codes, smaller, leftmost[order])
 
 
@@ -147,7 +151,7 @@ def _string_labels(length: int):
             at = expand(ends - size, runs.count[differing])
             window = np.full(len(codes), -1)
             window[at] = np.arange(len(at))
-            order = window[suffix_array(codes)]
+            order = window[suffix_array(codes, length)]
             order = order[order >= 0]
             previous = np.empty(len(at), np.int64)
             previous[order] = np.append(order[:1], order[:-1])
