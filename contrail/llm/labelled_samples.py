@@ -18,8 +18,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
     ``labels`` has ``id_col`` and ``label``. The choice follows a hash of the id, so it is the
     same in every run. Rows without a text or a label are left out.
     """
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64(id_col), F.col(id_col))
-    chosen = labels.where(F.col("label").isNotNull()).withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_label)
+    labels = labels.where(F.col("label").isNotNull())
+    place = F.xxhash64(id_col)
+    # Classes are few. Each is thinned to about twice the rows wanted before they are ranked.
+    sizes = labels.groupBy("label").count().collect()
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["label"], 2.0 * (per_label + 50) / r["count"]))) if sizes else None
+    if share is not None:
+        labels = labels.where((place / 2.0**63 + 1) / 2 < F.element_at(share, F.col("label")))
+    by_hash = Window.partitionBy("label").orderBy(place, F.col(id_col))
+    chosen = labels.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_label)
     texts = docs.select(id_col, F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     found = texts.join(F.broadcast(chosen.select(id_col, "label")), id_col).select("text", "label", F.xxhash64(id_col).alias("place"))
     table = found.toArrow().sort_by([("place", "ascending"), ("text", "ascending")]).drop_columns(["place"])

@@ -21,7 +21,7 @@ from contrail.llm.labelled_samples import in_fold, labelled_sample
 from contrail.llm.text_arrays import BYTE_CODES, LOWER, RangeHash, expand, find_words, slices
 from contrail.sources.tables import read_input
 
-PER_LABEL = 1500
+PER_LABEL = 1200
 FEATURE_BITS = 18
 PREFIX_BYTES = (3, 4, 5, 6)
 #: Words of one chain; the field has no memory across chains.
