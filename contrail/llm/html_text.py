@@ -48,6 +48,7 @@ _EXAMPLES = np.array([
     [4, 1.00, 60, 0.05, 3, 1.00, 0, 0, 0], [9, 0.90, 8, 0.90, 7, 1.00, 0, 0, 0], [12, 0.80, 90, 0.00, 9, 0.90, 0, 0, 0],
     [4, 0.00, 2, 1.00, 3, 1.00, 0, 0, 0], [7, 0.10, 4, 1.00, 5, 0.90, 0, 0, 0], [3, 0.00, 5, 1.00, 2, 1.00, 0, 0, 0],
     [2, 1.00, 2, 1.00, 40, 0.00, 0, 0, 0], [1, 1.00, 3, 1.00, 8, 0.00, 0, 0, 0], [5, 1.00, 50, 0.00, 60, 0.00, 0, 0, 0],
+    [2, 0.00, 1, 1.00, 40, 0.00, 0, 0, 1], [3, 0.00, 2, 1.00, 9, 0.00, 0, 0, 1], [5, 0.00, 1, 1.00, 25, 0.05, 0, 0, 1],
     [30, 0.00, 45, 0.00, 2, 1.00, 0, 0, 1], [6, 0.20, 3, 0.00, 1, 1.00, 0, 0, 1], [80, 0.02, 2, 1.00, 3, 1.00, 0, 0, 1],
     [9, 0.00, 8, 0.00, 45, 0.00, 0, 0, 1], [8, 0.00, 9, 0.00, 12, 0.00, 0, 0, 1], [2, 0.00, 80, 0.00, 60, 0.00, 0, 0, 1],
     [1, 0.00, 12, 0.00, 3, 0.00, 0, 0, 1], [5, 0.00, 30, 0.00, 10, 0.10, 0, 0, 1], [45, 0.00, 9, 0.00, 80, 0.00, 0, 0, 1],

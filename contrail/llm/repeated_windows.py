@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from contrail.llm.text_arrays import BYTE_CODES, NOT_SPACE, RangeHash, expand, find_words, leftmost_minimum, slices
 
 BUCKETS_PER_PARTITION = 4
+#: Text whose equal strings are found before the shuffle.
+PACKED_BYTES = 2 << 20
 _ZSTD = pa.Codec("zstd", compression_level=3)
 
 
@@ -167,7 +169,7 @@ def repeated_windows(
             order = np.argsort(batch.column(0).to_numpy(), kind="stable")
             batch = batch.take(pa.array(order))
             ids = batch.column(0).to_numpy()
-            for low, high, data, offsets in slices(batch.column(1)):
+            for low, high, data, offsets in slices(batch.column(1), PACKED_BYTES):
                 rows = list(_pack_slice(kind, buckets, ids[low:high], data, offsets))
                 if rows:
                     yield pa.RecordBatch.from_arrays(

@@ -26,6 +26,7 @@ FEATURE_BITS = 18
 PREFIX_BYTES = (3, 4, 5, 6)
 #: Words of one chain; the field has no memory across chains.
 CHAIN_WORDS = 64
+TEXTS_AT_ONCE = 2048
 TOXIC_FROM = 0.7
 
 
@@ -142,11 +143,14 @@ def _tagged(text: np.ndarray, chances: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _word_chances(model: ToxicityModel, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each word's chance of being toxic; a few thousand texts at a time, as chains are padded."""
     chances = np.zeros(len(features))
-    if len(features):
-        places, real = _chains(first)
-        chance, _ = marginals(model.words[features].sum(axis=1)[places], real, model.pairs)
-        chances[places[real]] = chance[real]
+    weight = model.words[features].sum(axis=1)
+    for low in range(0, len(first) - 1, TEXTS_AT_ONCE):
+        places, real = _chains(first[low : low + TEXTS_AT_ONCE + 1])
+        if real.any():
+            chance, _ = marginals(weight[places], real, model.pairs)
+            chances[places[real]] = chance[real]
     return chances
 
 
