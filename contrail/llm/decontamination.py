@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.text_arrays import BYTE_CODES, BYTES, LOWER, RangeHash, find_words, leftmost_minimum, mixed, slices
+from contrail.session import checkpoint_root
 from contrail.sources.tables import read_input
 
 WINDOW_WORDS = 13
@@ -118,28 +119,20 @@ def _document_prints(winnower: _Winnower, short: list[int], bits: np.ndarray):
     return run
 
 
-def _extend(reach: int, width: int):
-    """Turn joined fingerprints into shared runs of words, if long enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = batch.filter(pa.array(batch["around"].is_valid().to_numpy(False) & batch["item_around"].is_valid().to_numpy(False)))
-            document, item = (hit[n].flatten().to_numpy().reshape(-1, width) for n in ("around", "item_around"))
-            equal = document == item
-            left = np.logical_and.accumulate(equal[:, :reach][:, ::-1], axis=1).sum(axis=1)
-            right = np.logical_and.accumulate(equal[:, reach:], axis=1).sum(axis=1)
-            long_enough = left + right >= hit["needed"].to_numpy()
-            at = hit["at"].to_numpy()
-            found = pa.RecordBatch.from_arrays(
-                [hit["row_id"], pa.nulls(len(hit), pa.int64()), hit["item_id"], pa.array(at - left), pa.array(at + right - 1)],
-                names=["row_id", "n_words", "item_id", "low", "high"],
-            )
-            yield found.filter(pa.array(long_enough))
-            rows = batch.filter(batch["n_words"].is_valid())
-            empty = [pa.nulls(len(rows), t) for t in (pa.string(), pa.int64(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([rows["row_id"], rows["n_words"], *empty], names=found.schema.names)
-
-    return run
+def _shared_runs(joined: DataFrame, reach: int, window: int) -> DataFrame:
+    """Turn joined fingerprints into shared runs of words, where these are long enough."""
+    equal = F.zip_with("around", "item_around", lambda a, b: F.when(a == b, "1").otherwise("0"))
+    marked = joined.withColumn("equal", F.array_join(equal, ""))
+    before = F.length(F.regexp_extract(F.substring("equal", 1, reach), "1*$", 0))
+    after = F.length(F.regexp_extract(F.substring("equal", reach + 1, window), "^1*", 0))
+    runs = marked.select("row_id", "n_words", "item_id", "at", "needed", before.alias("before"), after.alias("after"))
+    hit = F.col("before") + F.col("after") >= F.col("needed")
+    return runs.select(
+        "row_id",
+        "n_words",
+        F.when(hit, F.col("item_id")).alias("item_id"),
+        F.when(hit, F.sequence(F.col("at") - F.col("before"), F.col("at") + F.col("after") - 1)).alias("places"),
+    )
 
 
 def _bit_table(prints: DataFrame) -> np.ndarray:
@@ -178,19 +171,17 @@ def find_contamination(
     prints = items.mapInArrow(_item_prints(winnower), _FIELDS).select(
         F.col("row_id").alias("item_id"), "hash", "needed", F.col("around").alias("item_around")
     )
+    checkpoint_root(docs.sparkSession)
+    prints = prints.checkpoint()
     sizes = prints.groupBy("needed").count().collect()
     short = [r["needed"] for r in sizes if r["needed"] < window]
     texts = docs.select(F.col(id_col).cast("string"), F.col(text_col).cast("string")).where(F.col(id_col).isNotNull())
     found = texts.mapInArrow(_document_prints(winnower, short, _bit_table(prints)), _FIELDS).drop("needed")
     if sum(r["count"] for r in sizes) <= MOST_BROADCAST_FINGERPRINTS:
         prints = F.broadcast(prints)
-    spans = found.join(prints, "hash", "left").mapInArrow(
-        _extend(winnower.reach, winnower.reach + window), "row_id string, n_words long, item_id string, low long, high long"
-    )
-    per_document = spans.groupBy("row_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.collect_set(F.when(F.col("low").isNotNull(), F.sequence("low", "high"))).alias("hits"),
-        F.array_sort(F.collect_set("item_id")).alias("items"),
+    runs = _shared_runs(found.join(prints, "hash", "left"), winnower.reach, window)
+    per_document = runs.groupBy("row_id").agg(
+        F.max("n_words").alias("n_words"), F.collect_set("places").alias("hits"), F.array_sort(F.collect_set("item_id")).alias("items")
     )
     return per_document.select(
         F.col("row_id").cast(docs.schema[id_col].dataType).alias(id_col),
