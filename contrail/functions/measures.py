@@ -29,7 +29,14 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, scale: int
     top = F.abs(n) * (2 * m) + d
     bottom = d * 2
     quotient = (top - F.pmod(top, bottom)) / bottom
-    return F.when(d != 0, F.signum(n) * quotient / F.lit(float(m)))
+    # Adding zero turns a negative zero into zero.
+    return F.when(d != 0, F.signum(n) * quotient / F.lit(float(m)) + F.lit(0.0))
+
+
+def rate_difference(part: Column | str, total: Column | str, other_part: Column | str, other_total: Column | str, scale: int = 4) -> Column:
+    """``part / total - other_part / other_total`` for whole numbers, rounded exactly once."""
+    a, b, c, d = (_col(x).cast("long") for x in (part, total, other_part, other_total))
+    return rounded_ratio(a * d - c * b, b * d, scale)
 
 
 def rounded_mean(c: Column | str, scale: int) -> Column:
@@ -42,11 +49,6 @@ def rounded_mean(c: Column | str, scale: int) -> Column:
     return rounded_ratio(F.sum(column), F.count(column), scale)
 
 
-def round_half_up(c: Column | str, scale: int) -> Column:
-    """Half-away-from-zero rounding of a floating value (Spark's ``round``)."""
-    return F.round(_col(c), scale)
-
-
 def on_time_count(delay: Column | str, limit: int = ON_TIME_LIMIT_MIN) -> Column:
     """Rows whose delay is at most ``limit`` minutes; a NULL delay is not on time."""
     return F.count_if(_col(delay) <= limit)

@@ -11,13 +11,14 @@ Node tables have a ``node`` column; edge tables ``src``, ``dst`` and, where used
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
-MAX_ROUNDS = 1000
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -84,18 +85,17 @@ def bfs_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
             return visited
         visited = _checkpointed(visited.unionByName(reached))
         frontier = reached
-        if hops > MAX_ROUNDS:
-            raise RuntimeError("breadth-first search did not finish")
 
 
 def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``node``, ``distance``, ``legs``: least total ``weight`` of a directed path from a
-    source, and the fewest edges among paths of that weight (Bellman-Ford rounds)."""
+    source, and the fewest edges among paths of that weight (Bellman-Ford rounds). Weights
+    must not be negative."""
     links = _checkpointed(edges.groupBy("src", "dst").agg(F.min("weight").alias("weight")))
     best = _checkpointed(
         sources.select("node", F.lit(0).cast("long").alias("distance"), F.lit(0).alias("legs"))
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         relaxed = best.join(links, best.node == links.src).select(
             links.dst.alias("node"),
             (best.distance + links.weight).cast("long").alias("distance"),
@@ -112,7 +112,6 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
         if changed.limit(1).count() == 0:
             return merged
         best = merged
-    raise RuntimeError("shortest paths did not converge")
 
 
 def pagerank(
@@ -125,8 +124,11 @@ def pagerank(
 
     Each node passes its rank along out-edges in proportion to their weight; the rank of
     nodes without out-weight is spread evenly over all nodes. Self-loops carry no weight.
-    Iterates until the total absolute change falls below ``tolerance``.
+    Iterates until the total absolute change falls below ``tolerance``. Each round shrinks the
+    change by ``damping`` at least, which bounds the rounds; it is an error to need more.
     """
+    nodes = _checkpointed(nodes.select("node"))
+    edges = _checkpointed(edges.select("src", "dst", "weight"))
     n = nodes.count()
     links = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out = links.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -136,7 +138,8 @@ def pagerank(
     has_out = _checkpointed(out.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")))
     ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("pagerank")))
     base = (1.0 - damping) / n
-    for round_no in range(1, MAX_ROUNDS + 1):
+    rounds = math.ceil(math.log(tolerance / 2) / math.log(damping)) + 2 * CHECKPOINT_EVERY
+    for round_no in range(1, rounds + 1):
         dangling = (
             ranks.join(has_out, "node", "left")
             .where(F.col("_has_out").isNull())
@@ -168,7 +171,7 @@ def pagerank(
             if delta is not None and delta < tolerance:
                 return updated
         ranks = updated
-    return ranks
+    raise RuntimeError("PageRank did not converge; the tolerance is below the rounding error")
 
 
 def rank_desc(df: DataFrame, value: str, name: str = "RANK") -> DataFrame:
@@ -180,30 +183,41 @@ def rank_desc(df: DataFrame, value: str, name: str = "RANK") -> DataFrame:
     return df.withColumn(name, F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 20) -> DataFrame:
-    """``node``, ``label``: communities by weighted label propagation on the undirected graph.
+def modularity_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node``, ``label``: groups that trade more weight among themselves than chance gives.
 
-    Every round each node adopts the label carrying the most edge weight among its
-    neighbours (its own label breaks nothing; ties go to the smallest label). Stops when no
-    label changes or after ``rounds`` rounds.
+    Every node starts alone. In each round a group picks the neighbour with which a merger
+    raises modularity most, and joins it if that one has more weight and stays put itself. So
+    each round leaves fewer groups, and the search ends when no merger would raise modularity.
+    Ties go to the smaller label. Direction and self-loops are ignored.
     """
-    sym = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
-    sym = sym.unionByName(sym.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    links = _checkpointed(sym.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(rounds):
-        votes = (
-            links.join(labels, links.src == labels.node)
-            .groupBy(links.dst.alias("node"), labels.label.alias("offer"))
-            .agg(F.sum("weight").alias("_w"))
+    outer = edges.where(F.col("src") != F.col("dst"))
+    links = outer.select(F.col("src").alias("own"), F.col("dst").alias("other"), "weight")
+    links = links.unionByName(links.select(F.col("other").alias("own"), F.col("own").alias("other"), "weight"))
+    links = _checkpointed(links.groupBy("own", "other").agg(F.sum("weight").cast("double").alias("weight")))
+    sizes = _checkpointed(links.groupBy("own").agg(F.sum("weight").alias("size")))
+    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")).distinct())
+    total = links.agg(F.sum("weight")).first()[0]
+    while total:
+        rated = links.join(sizes, "own").join(sizes.select(F.col("own").alias("other"), F.col("size").alias("other_size")), "other")
+        rated = rated.withColumn("gain", F.col("weight") - F.col("size") * F.col("other_size") / total)
+        best = rated.where(F.col("gain") > 1e-9 * total).groupBy("own").agg(
+            F.min(F.struct(-F.col("gain"), F.col("other"), F.col("size"), F.col("other_size"))).alias("pick")
         )
-        winner = votes.groupBy("node").agg(F.min(F.struct((-F.col("_w")).alias("_nw"), F.col("offer"))).alias("_best"))
-        updated = labels.join(winner, "node", "left").select(
-            "node", F.coalesce(F.col("_best.offer"), F.col("label")).alias("label")
+        smaller = (F.col("pick.size") < F.col("pick.other_size")) | (
+            (F.col("pick.size") == F.col("pick.other_size")) & (F.col("own") > F.col("pick.other"))
         )
-        updated = _checkpointed(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        if changed.limit(1).count() == 0:
-            return updated
-        labels = updated
-    return labels
+        moves = _checkpointed(best.where(smaller).select(F.col("own").alias("gone"), F.col("pick.other").alias("into")))
+        moves = _checkpointed(moves.join(moves.select(F.col("gone").alias("into")), "into", "left_anti"))
+        if moves.limit(1).count() == 0:
+            break
+
+        def moved(table: DataFrame, column: str) -> DataFrame:
+            joined = table.join(moves.withColumnRenamed("gone", column), column, "left")
+            return joined.withColumn(column, F.coalesce("into", column)).drop("into")
+
+        labels = _checkpointed(moved(labels, "label"))
+        sizes = _checkpointed(moved(sizes, "own").groupBy("own").agg(F.sum("size").alias("size")))
+        links = moved(moved(links, "own"), "other").where("own != other")
+        links = _checkpointed(links.groupBy("own", "other").agg(F.sum("weight").alias("weight")))
+    return labels.select("node", "label")

@@ -1,39 +1,31 @@
-"""File-by-file maintenance of silver as flights files land.
+"""Maintenance of silver as flights files land.
 
-Files are applied in landing order (``landed_at``, then ``file_name``). Stored tables are
-partitioned by month, and applying a file rewrites only the months its rows touch with
-dynamic partition overwrite; every other month's files stay as they were. The new content
-of a touched month is staged under the checkpoint folder first, so a month is never read
-and overwritten by the same job. The driver loops over the list of files (names only).
+Stored tables are partitioned by month. All files of a call are applied in one pass, and each
+month that they touch is rewritten once, with dynamic partition overwrite; every other month's
+files stay as they were. The new content of the touched months is staged under the checkpoint
+folder first, so a month is never read and overwritten by the same job. A touched month also
+gets a marker row, so that it is replaced even when none of its flights is left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from contrail import schemas
 from contrail.functions.temporal import month_key
-from contrail.plans.landing import NATURAL_KEY
 from contrail.operators.lookups import with_airline, with_destination, with_origin
-from contrail.plans.silver import airports_silver, cleaned_flights, flights_silver
+from contrail.plans.landing import NATURAL_KEY
+from contrail.plans.silver import airports_silver, cleaned_flights
 from contrail.session import scratch_path
-from contrail.sources.landing import parse_flights
+from contrail.sources.landing import flight_lines, parse_flights
 from contrail.sources.tables import read_input
 
 TS = "SCHEDULED_DEPARTURE_TS"
 ORDER_COLUMNS = ["landed_at", "file_name", "line_no"]
-
-
-def landing_order(lines: DataFrame) -> list[str]:
-    """Flights file names in the order they landed."""
-    files = (
-        lines.where(F.col("file_name").startswith("raw/flights/"))
-        .groupBy("file_name")
-        .agg(F.min("landed_at").alias("landed_at"))
-        .orderBy("landed_at", "file_name")
-    )
-    return [row.file_name for row in files.select("file_name").toLocalIterator()]
+ORDER_FIELDS = [StructField("landed_at", TimestampNTZType()), StructField("file_name", StringType()), StructField("line_no", IntegerType())]
+FILE_FIELD = StructField("file_name", StringType())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,90 +35,83 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _rewrite_months(spark: SparkSession, fresh: DataFrame, target: str, partition: str, stage: str) -> None:
-    """Replaces the ``partition`` values present in ``fresh`` under ``target``."""
-    fresh.write.mode("overwrite").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
+def _stored(spark: SparkSession, path: str, fields: list[StructField], month: StructField) -> DataFrame:
+    """Rows stored under ``path``, in the declared columns; none if nothing was stored yet."""
+    schema = StructType([*fields, StructField("_kept", BooleanType()), month])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema).drop("_kept")
+    return spark.read.schema(schema).parquet(path).where("_kept").drop("_kept")
+
+
+def _rewrite_months(fresh: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the months of ``touched`` (its one column) under ``path`` by those in ``fresh``."""
+    spark, month = fresh.sparkSession, touched.columns[0]
+    stage = scratch_path(spark, "months")
+    rows = fresh.withColumn("_kept", F.lit(True))
+    rows.unionByName(touched.withColumn("_kept", F.lit(False)), allowMissingColumns=True).write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month).parquet(path)
+
+
+def _of_months(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    month = touched.columns[0]
+    return rows.join(touched.withColumnRenamed(month, "_touched"), F.col(month).eqNullSafe(F.col("_touched")), "left_semi")
+
+
+def silver_keeping(flights: DataFrame, airlines: DataFrame, corrected_airports: DataFrame, *keep: str) -> DataFrame:
+    """Silver rows of ``flights`` with some of its own columns beside them."""
+    enriched = with_airline(cleaned_flights(flights), airlines)
+    enriched = with_destination(with_origin(enriched, corrected_airports), corrected_airports)
+    return enriched.select(*schemas.FLIGHTS_SILVER.fieldNames(), *keep)
 
 
 def month_partition_rebuild(
     spark: SparkSession, lines: DataFrame, airlines: DataFrame, airports: DataFrame, target: str
 ) -> DataFrame:
-    """Silver stored by YEAR_MONTH, rebuilt month by month as each file is applied."""
-    corrected = airports_silver(airports)
-    work = scratch_path(spark, "month-rebuild")
-    for step, name in enumerate(landing_order(lines)):
-        rows = flights_silver(parse_flights(lines.where(F.col("file_name") == name)), airlines, corrected)
-        rows = rows.withColumn("YEAR_MONTH", month_key(TS))
-        if _exists(spark, target):
-            touched = rows.select("YEAR_MONTH").distinct()
-            stored = spark.read.parquet(target)
-            kept = stored.join(F.broadcast(touched), stored["YEAR_MONTH"].eqNullSafe(touched["YEAR_MONTH"]), "left_semi")
-            rows = kept.unionByName(rows)
-        _rewrite_months(spark, rows, target, "YEAR_MONTH", f"{work}/stage-{step}")
+    """Add the silver rows of newly landed files to silver stored by YEAR_MONTH.
+
+    Rows that the same files gave earlier are replaced, so a repeated call changes nothing.
+    """
+    fields, month = [*schemas.FLIGHTS_SILVER.fields, FILE_FIELD], StructField("YEAR_MONTH", IntegerType())
+    flights = parse_flights(lines, keep=("file_name",))
+    fresh = silver_keeping(flights, airlines, airports_silver(airports), "file_name").withColumn("YEAR_MONTH", month_key(TS).cast("int"))
+    touched = fresh.select("YEAR_MONTH").distinct()
+    files = flight_lines(lines).select("file_name").distinct()
+    others = _of_months(_stored(spark, target, fields, month), touched).join(files, "file_name", "left_anti")
+    _rewrite_months(fresh.unionByName(others), touched, target)
     return read_month_partitioned_silver(spark, target)
 
 
 def read_month_partitioned_silver(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("YEAR_MONTH", *schemas.FLIGHTS_SILVER.fieldNames())
+    fields = [*schemas.FLIGHTS_SILVER.fields, FILE_FIELD]
+    return _stored(spark, target, fields, StructField("YEAR_MONTH", IntegerType())).select("YEAR_MONTH", *schemas.FLIGHTS_SILVER.fieldNames())
 
 
 def upsert_flights_silver(
     spark: SparkSession, lines: DataFrame, airlines: DataFrame, airports: DataFrame, target: str
 ) -> DataFrame:
-    """Merges each landed file into stored silver by natural key.
+    """Merge newly landed files into stored silver by natural key.
 
-    The newest version of every flight (by landing time, file name, line number) is kept in
-    a versions table partitioned by (YEAR, MONTH); a file updates the months it touches, and
-    the silver rows of those months are rebuilt from the kept versions, so a key whose
-    newest version fails the code filters leaves no row. Merged file names are recorded,
-    and a file already recorded is skipped, so rerunning or restarting changes nothing.
+    The newest version of every flight (by landing time, file name, line number) is kept in a
+    versions table. The silver rows of the touched months are rebuilt from it, so a key whose
+    newest version fails the code filters leaves no row. Merging the same files again, or
+    again after a stop half-way, changes nothing, since the newest versions stay the same.
     """
-    corrected = airports_silver(airports)
-    versions_path = f"{target}/versions"
-    silver_path = f"{target}/silver"
-    ledger_path = f"{target}/merged_files"
-    work = scratch_path(spark, "upsert")
-    merged = set()
-    if _exists(spark, ledger_path):
-        merged = {row.file_name for row in spark.read.parquet(ledger_path).toLocalIterator()}
+    month = StructField("_part", IntegerType())
     columns = schemas.FLIGHTS.fieldNames()
-    for step, name in enumerate(landing_order(lines)):
-        if name in merged:
-            continue
-        new = parse_flights(lines.where(F.col("file_name") == name), keep=tuple(ORDER_COLUMNS))
-        new = new.where(F.greatest(*[F.col(k).isNull() for k in NATURAL_KEY]) == F.lit(False))
-        new = new.withColumn("_part", (F.col("YEAR") * 100 + F.col("MONTH")).cast("int"))
-        candidates = new
-        if _exists(spark, versions_path):
-            touched = new.select("_part").distinct()
-            stored = spark.read.parquet(versions_path).join(F.broadcast(touched), "_part", "left_semi")
-            candidates = stored.select(*new.columns).unionByName(new)
-        latest = candidates.groupBy(*NATURAL_KEY).agg(
-            F.max(F.struct(*ORDER_COLUMNS, F.struct(*columns, "_part").alias("_row"))).alias("_best")
-        )
-        latest = latest.select(*[F.col(f"_best.{c}").alias(c) for c in ORDER_COLUMNS], "_best._row.*")
-        _rewrite_months(spark, latest, versions_path, "_part", f"{work}/versions-{step}")
-        month_versions = spark.read.parquet(versions_path).join(
-            F.broadcast(new.select("_part").distinct()), "_part", "left_semi"
-        )
-        rebuilt = flights_silver_with_part(month_versions, airlines, corrected)
-        _rewrite_months(spark, rebuilt, silver_path, "_part", f"{work}/silver-{step}")
-        spark.createDataFrame([(name,)], "file_name string").write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(silver_path).select(*schemas.FLIGHTS_SILVER.fieldNames())
-
-
-def flights_silver_with_part(versions: DataFrame, airlines: DataFrame, corrected_airports: DataFrame) -> DataFrame:
-    """Silver rows of stored versions, keeping each row's month partition value."""
-    enriched = with_airline(cleaned_flights(versions), airlines)
-    enriched = with_destination(with_origin(enriched, corrected_airports), corrected_airports)
-    return enriched.select(*schemas.FLIGHTS_SILVER.fieldNames(), "_part")
+    new = parse_flights(lines, keep=tuple(ORDER_COLUMNS)).dropna(subset=NATURAL_KEY)
+    new = new.withColumn("_part", (F.col("YEAR") * 100 + F.col("MONTH")).cast("int"))
+    touched = new.select("_part").distinct()
+    known = _of_months(_stored(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
+    latest = known.unionByName(new).groupBy(*NATURAL_KEY).agg(
+        F.max(F.struct(*ORDER_COLUMNS, F.struct(*columns, "_part").alias("_row"))).alias("_best")
+    )
+    latest = latest.select(*[F.col(f"_best.{c}").alias(c) for c in ORDER_COLUMNS], "_best._row.*")
+    _rewrite_months(latest, touched, f"{target}/versions")
+    versions = _of_months(_stored(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
+    rebuilt = silver_keeping(versions, airlines, airports_silver(airports), "_part")
+    _rewrite_months(rebuilt, touched, f"{target}/silver")
+    return _stored(spark, f"{target}/silver", schemas.FLIGHTS_SILVER.fields, month).drop("_part")
 
 
 def month_partition_rebuild_query(spark, data_dir):

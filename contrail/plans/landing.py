@@ -123,10 +123,11 @@ def resend_file_detection(lines: DataFrame) -> DataFrame:
     of files is ever enumerated.
     """
     body = lines.where(F.col("line_no") > 1)
-    h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
-    h2 = F.hash("line", "line_no").cast("decimal(38,0)")
-    prints = body.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), F.min("landed_at").alias("_at")
+    below = F.col("line_no") > 1
+    h1 = F.when(below, F.xxhash64("line_no", "line")).otherwise(0).cast("decimal(38,0)")
+    h2 = F.when(below, F.hash("line", "line_no")).otherwise(0).cast("decimal(38,0)")
+    prints = lines.groupBy("file_name").agg(
+        F.count_if(below).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), F.min("landed_at").alias("_at")
     )
     first_landed = prints.groupBy("_n", "_h1", "_h2").agg(
         F.min(F.struct("_at", "file_name")).alias("_orig"), F.count(F.lit(1)).alias("_size")
@@ -135,7 +136,10 @@ def resend_file_detection(lines: DataFrame) -> DataFrame:
         "file_name", F.col("_orig.file_name").alias("ORIGINAL")
     )
     mine = body.join(candidates, "file_name").select("file_name", "ORIGINAL", "line_no", "line")
-    theirs = body.select(F.col("file_name").alias("ORIGINAL"), "line_no", F.col("line").alias("_orig_line"))
+    originals = candidates.select(F.col("ORIGINAL").alias("file_name")).distinct()
+    theirs = body.join(originals, "file_name").select(
+        F.col("file_name").alias("ORIGINAL"), "line_no", F.col("line").alias("_orig_line")
+    )
     mismatched = (
         mine.join(theirs, ["ORIGINAL", "line_no"], "left")
         .where(~F.coalesce(F.col("line") == F.col("_orig_line"), F.lit(False)))

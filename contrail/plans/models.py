@@ -226,14 +226,15 @@ def _abs_error(forecast: DataFrame) -> float:
     return float("inf") if value is None else float(value)
 
 
-def daily_volume_forecast(silver: DataFrame, year: int = 2015, top: int = 20) -> DataFrame:
+def daily_volume_forecast(silver: DataFrame, year: int | None = None, top: int = 20) -> DataFrame:
     """December daily departures forecast for the busiest origin airports.
 
     Candidates (last month's level, level times weekday profile, last month's same-weekday
     mean) are back-tested by forecasting November from January-October; the best is then
     applied to December from January-November. December values are never read before
-    the forecast is made.
+    the forecast is made. ``year`` is that of the newest flight unless given.
     """
+    year = year or silver.agg(F.max(F.year(TS)).alias("y")).first()["y"] or 1970
     y = str(year)
     history_rows = silver.where(F.col(TS).isNotNull() & (F.year(TS) == year) & (F.month(TS) <= 11))
     busiest = (
@@ -290,11 +291,12 @@ def airport_delay_clusters(silver: DataFrame, k: int = 5, min_flights: int = 100
     return _lloyd_until_stable(assigned, list(z))
 
 
-def _lloyd_until_stable(assigned: DataFrame, dims: list[str], max_rounds: int = 100) -> DataFrame:
+def _lloyd_until_stable(assigned: DataFrame, dims: list[str]) -> DataFrame:
     """Recomputes centroids as member means and reassigns points to the nearest one until
-    no point moves. Only the k centroids (k x dims numbers) reach the driver."""
+    no point moves, which ends as every round lowers the total squared distance. Only the
+    k centroids (k x dims numbers) reach the driver."""
     current = assigned
-    for _ in range(max_rounds):
+    while True:
         centres = current.groupBy("CLUSTER").agg(*[F.avg(d).alias(d) for d in dims]).collect()
         distance = {
             row["CLUSTER"]: sum((F.col(d) - F.lit(float(row[d]))) ** 2 for d in dims) for row in centres
@@ -308,7 +310,6 @@ def _lloyd_until_stable(assigned: DataFrame, dims: list[str], max_rounds: int =
             return current
         checkpoint_root(current.sparkSession)
         current = moved.select("AIRPORT", *dims, F.col("_new").alias("CLUSTER")).checkpoint(eager=True)
-    return current
 
 
 def _model_path(spark: SparkSession, name: str) -> str:

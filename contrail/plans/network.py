@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from contrail.operators.graph import (
     bfs_hops,
     connected_components,
-    label_propagation,
+    modularity_communities,
     pagerank,
     rank_desc,
     shortest_paths,
@@ -86,12 +86,12 @@ def airport_pagerank(silver: DataFrame) -> DataFrame:
 def airport_communities(silver: DataFrame) -> DataFrame:
     """Communities of airports that exchange most of their traffic among themselves.
 
-    Weighted label propagation on the undirected network; each community is named by its
+    Groups merge while that raises modularity; each community is named by its
     smallest airport code. INTERNAL_SHARE is the share of the airport's flights (both
     directions) that stay inside its community.
     """
     edges = route_edges(silver)
-    labels = label_propagation(route_nodes(edges), edges)
+    labels = modularity_communities(route_nodes(edges), edges)
     named = labels.groupBy("label").agg(F.min("node").alias("COMMUNITY"), F.count(F.lit(1)).alias("COMMUNITY_SIZE"))
     members = labels.join(named, "label").select(F.col("node").alias("AIRPORT"), "COMMUNITY", "COMMUNITY_SIZE")
     src = members.select(F.col("AIRPORT").alias("src"), F.col("COMMUNITY").alias("_cs"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.labels import CAUSE_NAMES
-from contrail.functions.measures import on_time_count, rate, rounded_mean, rounded_ratio
+from contrail.functions.measures import on_time_count, rate, rate_difference, rounded_mean, rounded_ratio
 from contrail.functions.temporal import iso_weekday, month_key, previous_month_key
 from contrail.operators.lookups import checked_broadcast
 from contrail.operators.percentiles import nearest_rank_percentiles
@@ -71,13 +71,13 @@ def carrier_monthly_rank(silver: DataFrame) -> DataFrame:
     ranked = card.withColumns(
         {
             "RANK": F.rank().over(month.orderBy(F.col("_r").desc())).cast("int"),
-            "_best": F.max("_r").over(month),
+            "_best": F.max_by(F.struct("ON_TIME", "FLIGHTS"), "_r").over(month),
         }
     )
     return ranked.select(
         "YEAR_MONTH", "AIRLINE", "RANK",
         rate("ON_TIME", "FLIGHTS").alias("ON_TIME_RATE"),
-        F.round(F.col("_best") - F.col("_r"), 4).alias("GAP_TO_LEADER"),
+        rate_difference("_best.ON_TIME", "_best.FLIGHTS", "ON_TIME", "FLIGHTS").alias("GAP_TO_LEADER"),
         "FLIGHTS",
     )
 
@@ -95,13 +95,11 @@ def month_over_month_change(silver: DataFrame) -> DataFrame:
     joined = card.withColumn("_prev_key", previous_month_key("YEAR_MONTH")).join(
         prev, ["AIRLINE", "_prev_key"], "left"
     )
-    r = F.col("ON_TIME") / F.col("FLIGHTS")
-    p = F.col("_p_on") / F.col("_p_fl")
     return joined.select(
         "AIRLINE", "YEAR_MONTH",
         rate("ON_TIME", "FLIGHTS").alias("RATE"),
         rate("_p_on", "_p_fl").alias("PREVIOUS_RATE"),
-        F.round(r - p, 4).alias("CHANGE"),
+        rate_difference("ON_TIME", "FLIGHTS", "_p_on", "_p_fl").alias("CHANGE"),
     )
 
 

@@ -5,7 +5,7 @@ arrived), ``line_no`` (1-based within the file) and ``line``. Working at line le
 job keep every good line of a damaged file, quarantine the bad ones with their line
 number, and cope with files whose header orders, cases or quotes its columns differently.
 
-Parsing stays in JVM expressions: a quote-aware ``split`` cuts fields, each file's header
+Parsing stays in JVM expressions: a quote-aware pattern cuts fields, each file's header
 (one small row per file, broadcast after a size check) maps declared column names to field
 positions, and INT fields are typed strictly so a malformed number becomes NULL without
 losing its row.
@@ -13,7 +13,7 @@ losing its row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -24,9 +24,9 @@ FLIGHTS_PREFIX = "raw/flights/"
 AIRLINES_FILE = "raw/airlines.csv"
 AIRPORTS_FILE = "raw/airports.csv"
 
-# A comma followed by an even number of double quotes up to the end of the line, i.e. a
-# comma outside quotes. Possessive quantifiers keep the scan linear on unbalanced quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A comma and the field after it, read from left to right: quoted stretches may hold commas,
+# and a quote that is never closed runs to the end of the line. Nothing is read twice.
+FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 INT_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -36,38 +36,48 @@ LINE_FIELDS = ["file_name", "landed_at", "line_no", "line"]
 def read_landed_files(spark: SparkSession, raw_root: str) -> DataFrame:
     """Landed lines of every file below ``raw_root``.
 
-    Each file is read whole (``wholetext``) so its lines can be numbered, then split into
-    lines; ``landed_at`` is the file's modification time and ``file_name`` its path
-    relative to ``raw_root``'s parent, such as ``raw/flights/2015-01/f.csv``.
+    ``landed_at`` is the file's modification time and ``file_name`` its path relative to
+    ``raw_root``'s parent, such as ``raw/flights/2015-01/f.csv``. Large files are read in
+    splits. Each split numbers its own lines, and the line counts of a file's earlier splits
+    are added, so no task sees a whole file. Empty lines count, also at the end.
     """
     root = raw_root.rstrip("/")
-    parent = root.rsplit("/", 1)[0] + "/"
-    files = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    above = root.rsplit("/", 1)[0].split(":", 1)[-1].rstrip("/") + "/"
+    lines = (
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(root)
         .select(
-            "value",
+            F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         )
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
+    path = F.url_decode(F.replace(F.regexp_replace("_path", "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    name = F.substring(path, F.instr(path, above) + len(above), F.length(path))
+    return lines.join(blocks, ["_path", "_block"]).select(
+        name.alias("file_name"),
+        "landed_at",
+        (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"),
+        "line",
     )
-    return lines_of_files(files, parent)
 
 
 def lines_of_files(files: DataFrame, parent: str) -> DataFrame:
-    """Splits whole-file rows (``value``, ``_path``, ``landed_at``) into numbered lines."""
-    relative = F.regexp_replace(F.regexp_replace("_path", "^file:", ""), "^.*?" + _escape(parent.replace("file:", "")), "")
-    body = F.regexp_replace("value", "\n$", "")
+    """Splits whole-file rows (``value``, ``_path``, ``landed_at``) into numbered lines. Only
+    the line feed that ends the last line is dropped, so empty lines keep their numbers."""
+    path = F.regexp_replace("_path", "^file:(//)?", "")
+    above = parent.replace("file:", "")
     return files.select(
-        relative.alias("file_name"),
+        F.substring(path, F.instr(path, above) + len(above), F.length(path)).alias("file_name"),
         "landed_at",
-        F.posexplode(F.split(body, "\n")).alias("_pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("_pos", "line"),
     ).select("file_name", "landed_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
-
-
 def clean_line(line: Column | str = "line") -> Column:
     """The line without a trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
@@ -77,7 +87,7 @@ def clean_line(line: Column | str = "line") -> Column:
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line: split on commas outside double quotes, enclosing quotes
     removed, empty fields NULL; the text between the quotes is kept exactly."""
-    unquoted = F.transform(F.split(text, FIELD_SPLIT, -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    unquoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
     return F.transform(unquoted, lambda f: F.when(f != "", f))
 
 
@@ -87,7 +97,7 @@ def header_names(text: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header text, names as written, and upper-case name -> position."""
+    """One row per file: its header text, names as written, and names in upper case."""
     first = lines.where(F.col("line_no") == 1).select(
         "file_name", clean_line("line").alias("_header")
     )
@@ -96,17 +106,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
         "file_name",
         "_header",
         names.alias("_names"),
-        F.map_from_arrays(
-            F.transform(names, lambda n: F.upper(F.trim(n))),
-            F.sequence(F.lit(1), F.size(names)),
-        ).alias("_positions"),
+        F.transform(names, lambda n: F.upper(F.trim(n))).alias("_columns"),
     )
 
 
 def tagged_lines(lines: DataFrame) -> DataFrame:
     """Every line after a file's first, with its header and parsed fields attached.
 
-    Adds ``_text`` (no carriage return), ``_fields``, ``_names``, ``_positions`` and
+    Adds ``_text`` (no carriage return), ``_fields``, ``_names``, ``_columns`` and
     ``_kind``: ``empty``, ``header`` (a repeated header, ignoring case), ``field_count``
     (field count unlike the header's) or ``data``.
     """
@@ -125,9 +132,14 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
 
 
 def field_of(column: str) -> Column:
-    """The raw text of declared ``column`` on a tagged line, by header position."""
-    position = F.element_at(F.col("_positions"), F.lit(column.upper()))
-    return F.when(position.isNotNull(), F.try_element_at(F.col("_fields"), position))
+    """The raw text of declared ``column`` on a tagged line, by header position. Of a name
+    that the header repeats, the first place counts."""
+    return F.get(F.col("_fields"), _position(column) - 1)
+
+
+def _position(column: str) -> Column:
+    """Place of ``column`` in the header, from 1; 0 if it is absent."""
+    return F.array_position("_columns", column.upper()).cast("int")
 
 
 def with_raw_fields(tagged: DataFrame, schema: StructType) -> DataFrame:
@@ -178,7 +190,7 @@ def rejected_flight_lines(lines: DataFrame) -> DataFrame:
     int_columns = schemas.INT_FLIGHT_COLUMNS
     first_bad = F.least(
         *[
-            F.when(bad_int(c), F.struct(F.element_at(F.col("_positions"), F.lit(c)).alias("p"), F.lit(c).alias("n")))
+            F.when(bad_int(c), F.struct(_position(c).alias("p"), F.lit(c).alias("n")))
             for c in int_columns
         ]
     )

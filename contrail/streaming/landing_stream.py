@@ -59,14 +59,18 @@ class StreamLayout:
         return f"{self.root}/hourly_departures"
 
 
-def landed_file_stream(spark: SparkSession, flights_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Longer than the span of all file times, so that no file is too late to load.
+ANY_AGE = "100000d"
+
+
+def landed_file_stream(spark: SparkSession, flights_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Whole landed files as they appear below ``flights_dir`` (one folder level deep),
     oldest first, with their path and landing time."""
     return (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
         .load(f"{flights_dir.rstrip('/')}/*/")
         .select(
             "value",
@@ -83,7 +87,9 @@ def read_bronze(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def hourly_departures(silver: DataFrame) -> DataFrame:
     """Departures, cancellations and mean departure delay per origin and scheduled hour."""
-    rows = silver.where(F.col(TS).isNotNull()).withColumn("WINDOW_START", F.date_trunc("hour", TS).cast("timestamp_ntz"))
+    midnight = F.to_date(TS).cast("timestamp_ntz")
+    hour = midnight + F.make_dt_interval(hours=F.hour(TS))  # no time zone takes part
+    rows = silver.where(F.col(TS).isNotNull()).withColumn("WINDOW_START", hour)
     return rows.groupBy("ORIGIN_AIRPORT", "WINDOW_START").agg(
         F.count(F.lit(1)).alias("DEPARTURES"),
         F.sum("CANCELLED").cast("long").alias("CANCELLED"),
@@ -140,7 +146,7 @@ def run_landing_stream(
     airports: DataFrame | None = None,
     daily: bool = False,
     hourly: bool = False,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts (or resumes, from ``layout.checkpoint``) the continuous ingest.

@@ -3,7 +3,7 @@
 import heapq
 from collections import defaultdict, deque
 
-from contrail.operators.graph import bfs_hops, connected_components, pagerank, shortest_paths
+from contrail.operators.graph import bfs_hops, connected_components, modularity_communities, pagerank, shortest_paths
 
 EDGES = [("A", "B", 3), ("B", "C", 4), ("A", "C", 9), ("C", "D", 1), ("D", "A", 2), ("E", "F", 1), ("G", "G", 5),
          ("B", "D", 5), ("H", "A", 1)]
@@ -65,3 +65,19 @@ def test_pagerank_fixed_point(spark):
     for b in NODES:
         inflow = sum(got[s] * w / out[s] for s, d, w in EDGES if d == b and s != d)
         assert abs(got[b] - (0.15 / n + 0.85 * (inflow + dangling / n))) < 1e-9
+
+
+def test_two_dense_groups_with_a_thin_link_are_two_communities(spark):
+    edges = [(a, b, 10) for group in ("abcd", "wxyz") for a in group for b in group if a < b] + [("d", "w", 1)]
+    nodes = spark.createDataFrame([(c,) for c in "abcdwxyz"], "node string")
+    labels = modularity_communities(nodes, spark.createDataFrame(edges, "src string, dst string, weight long")).collect()
+    groups = {}
+    for row in labels:
+        groups.setdefault(row.label, set()).add(row.node)
+    assert sorted(map(sorted, groups.values())) == [list("abcd"), list("wxyz")]
+
+
+def test_a_long_chain_is_one_component(spark):
+    nodes = spark.range(120).toDF("node")
+    edges = spark.range(119).selectExpr("id AS src", "id + 1 AS dst")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {0}

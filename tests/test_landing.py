@@ -97,3 +97,25 @@ def test_resend_detection(spark):
         "raw/flights/x.csv": ("raw/flights/x.csv", 2, True),
         "raw/flights/x_again.csv": ("raw/flights/x.csv", 2, False),
     }
+
+
+def test_open_quotes_repeated_names_and_long_lines(spark):
+    names = schemas.FLIGHTS.fieldNames()
+    cut = line(row(WEATHER_DELAY='"3'), names)
+    rows = [
+        ("raw/flights/x/a.csv", 1, HEADER),
+        ("raw/flights/x/a.csv", 2, cut),
+        ("raw/flights/x/a.csv", 3, "," * 100_000),
+        ("raw/flights/x/b.csv", 1, HEADER.replace("WEATHER_DELAY", "YEAR")),
+        ("raw/flights/x/b.csv", 2, line(row(WEATHER_DELAY=1999), names)),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").selectExpr("*", "timestamp_ntz'2015-03-01' AS landed_at")
+    assert sorted((r.YEAR, r.WEATHER_DELAY) for r in parse_flights(lines).collect()) == [(2015, None), (2015, None)]
+    rejected = {(r.file_name[-5], r.line_no): r.REASON for r in rejected_flight_lines(lines).collect()}
+    assert rejected == {("a", 2): "bad_number", ("a", 3): "field_count"}
+
+
+def test_files_with_only_a_header_are_copies(spark):
+    rows = [("raw/flights/x/a.csv", 1, HEADER), ("raw/flights/x/b.csv", 1, REORDERED), ("raw/flights/x/c.csv", 1, HEADER), ("raw/flights/x/c.csv", 2, "x")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").selectExpr("*", "timestamp_ntz'2015-03-01' AS landed_at")
+    assert sorted((r.file_name[-5], r.COPIES, r.IS_ORIGINAL) for r in resend_file_detection(lines).collect()) == [("a", 2, True), ("b", 2, False)]
