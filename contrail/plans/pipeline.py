@@ -9,6 +9,8 @@ a clean slate; rerunning after a stop is simply running again from the start.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,15 @@ from contrail import schemas
 from contrail.plans.gold import airport_dimension, calendar_dimension, daily_summary, route_performance
 from contrail.plans.silver import airline_duplicate_keys, airport_null_counts, airports_silver, flights_silver
 from contrail.session import scratch_path
-from contrail.sources.landing import parse_airlines, parse_airports, parse_flights, rejected_flight_lines
+from contrail.sources.landing import (
+    flight_lines,
+    parse_airlines,
+    parse_airports,
+    parse_rows,
+    read_landed_files,
+    rejected_rows,
+    tagged_lines,
+)
 from contrail.sources.tables import (
     Layout,
     append_table,
@@ -34,12 +44,16 @@ def ingest_bronze(spark: SparkSession, lines: DataFrame, layout: Layout) -> Data
     """Loads landed files into bronze: airlines and airports replaced, flights appended.
 
     Returns the rejected flight lines (file, line number, reason), which are also stored
-    beside the bronze tables.
+    beside the bronze tables. Flight lines are split into fields once, and good and rejected
+    rows are both read from the stored fields.
     """
+    fields = scratch_path(spark, "landed-fields")
+    tagged_lines(flight_lines(lines)).write.parquet(fields)
+    tagged = spark.read.parquet(fields)
     overwrite_table(parse_airlines(lines), layout.table("bronze", "airlines"))
     overwrite_table(parse_airports(lines), layout.table("bronze", "airports"))
-    append_table(parse_flights(lines), layout.table("bronze", "flights"))
-    rejected = rejected_flight_lines(lines)
+    append_table(parse_rows(tagged, schemas.FLIGHTS), layout.table("bronze", "flights"))
+    rejected = rejected_rows(tagged)
     rejected.write.mode("overwrite").saveAsTable(layout.table("bronze", REJECTED_TABLE))
     return scan_table(spark, layout.table("bronze", REJECTED_TABLE))
 
@@ -94,6 +108,43 @@ def full_refresh(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataF
         raise
 
 
+def column_audit(spark: SparkSession, layout: Layout) -> DataFrame:
+    """One row per column of each pipeline table: rows, NULLs and distinct values.
+
+    Values are counted per column first, so a column with few values shuffles few rows.
+    """
+    parts = []
+    for layer, name, schema in schemas.TABLES:
+        table = scan_table(spark, layout.table(layer, name))
+        # A double gets zero added, so that negative zero is zero.
+        texts = [
+            (F.col(f.name) + F.lit(0.0) if f.dataType.typeName() == "double" else F.col(f.name)).cast("string") for f in schema.fields
+        ]
+        cells = F.explode(F.array(*(F.struct(F.lit(f.name).alias("COLUMN_NAME"), t.alias("value")) for f, t in zip(schema.fields, texts))))
+        values = table.select(cells.alias("cell")).groupBy("cell.COLUMN_NAME", "cell.value").count()
+        counts = values.groupBy("COLUMN_NAME").agg(
+            F.sum("count").alias("ROW_COUNT"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("NULL_COUNT"),
+            F.count("value").alias("DISTINCT_COUNT"),
+        )
+        names = spark.createDataFrame([(f.name,) for f in schema.fields], "COLUMN_NAME string")
+        full = names.join(counts, "COLUMN_NAME", "left").fillna(0)
+        parts.append(full.select(F.lit(layer).alias("LAYER"), F.lit(name).alias("TABLE_NAME"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_from_folder(spark: SparkSession, raw_root: str, layout: Layout) -> DataFrame:
+    """Rebuild all nine tables from the CSV files below ``raw_root``, a folder named ``raw``
+    with ``airlines.csv``, ``airports.csv`` and ``flights/``, and audit what was stored.
+
+    The lines are stored once in the checkpoint folder. The raw files are only read.
+    """
+    lines = scratch_path(spark, "landed-lines")
+    read_landed_files(spark, raw_root).write.parquet(lines)
+    full_refresh(spark, spark.read.parquet(lines), layout)
+    return column_audit(spark, layout)
+
+
 def fresh_layout(spark: SparkSession) -> Layout:
     """A layout under a new folder of the checkpoint area with schema names of its own."""
     root = scratch_path(spark, "warehouse")

@@ -186,7 +186,12 @@ def parse_airports(lines: DataFrame) -> DataFrame:
 def rejected_flight_lines(lines: DataFrame) -> DataFrame:
     """Flight lines that cannot load cleanly, with the first reason and the first bad INT
     column in header order."""
-    tagged = with_raw_fields(tagged_lines(flight_lines(lines)), schemas.FLIGHTS)
+    return rejected_rows(tagged_lines(flight_lines(lines)))
+
+
+def rejected_rows(tagged: DataFrame) -> DataFrame:
+    """``rejected_flight_lines`` of lines whose fields are already parsed."""
+    tagged = with_raw_fields(tagged, schemas.FLIGHTS)
     int_columns = schemas.INT_FLIGHT_COLUMNS
     first_bad = F.least(
         *[
