@@ -43,6 +43,16 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     return rejected_flight_lines(lines)
 
 
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Rejected lines per flights file and reason, with their share of the lines after the
+    header, to decide whether to ask for a file again."""
+    rejected = rejected_flight_lines(lines).groupBy("file_name", "REASON").agg(F.count(F.lit(1)).alias("LINES"))
+    sizes = flight_lines(lines).where(F.col("line_no") > 1).groupBy("file_name").agg(F.count(F.lit(1)).alias("FILE_LINES"))
+    return rejected.join(sizes, "file_name").select(
+        "file_name", "REASON", "LINES", "FILE_LINES", (F.col("LINES") / F.col("FILE_LINES")).alias("SHARE")
+    )
+
+
 def validate_csv_headers(lines: DataFrame) -> DataFrame:
     """Each landed file's header against the declared columns of its table."""
     declared = F.when(F.col("file_name").startswith(FLIGHTS_PREFIX), F.array(*[F.lit(c) for c in schemas.FLIGHTS.fieldNames()]))
@@ -181,6 +191,10 @@ def quarantine_bad_lines_query(spark, data_dir):
     return quarantine_bad_lines(landed_lines(spark, data_dir))
 
 
+def quarantine_summary_query(spark, data_dir):
+    return quarantine_summary(landed_lines(spark, data_dir))
+
+
 def validate_csv_headers_query(spark, data_dir):
     return validate_csv_headers(landed_lines(spark, data_dir))
 

@@ -146,6 +146,24 @@ def delay_cause_minutes(silver: DataFrame) -> DataFrame:
     )
 
 
+def carrier_delay_cause_trend(silver: DataFrame) -> DataFrame:
+    """Each carrier's monthly share of delay minutes per cause beside that of the calendar
+    month before, and the change between them."""
+    causes = delay_cause_minutes(silver).where(F.col("AIRLINE").isNotNull())
+    total = F.sum("MINUTES").over(Window.partitionBy("AIRLINE", "YEAR_MONTH"))
+    shares = causes.select("AIRLINE", "CAUSE", "YEAR_MONTH", "MINUTES", total.alias("_total"))
+    previous = shares.select(
+        "AIRLINE", "CAUSE", F.col("YEAR_MONTH").alias("_month"), F.col("MINUTES").alias("_p_minutes"), F.col("_total").alias("_p_total")
+    )
+    joined = shares.withColumn("_month", previous_month_key("YEAR_MONTH")).join(previous, ["AIRLINE", "CAUSE", "_month"], "left")
+    return joined.select(
+        "AIRLINE", "CAUSE", "YEAR_MONTH",
+        rate("MINUTES", "_total").alias("SHARE"),
+        rate("_p_minutes", "_p_total").alias("PREVIOUS_SHARE"),
+        rate_difference("MINUTES", "_total", "_p_minutes", "_p_total").alias("CHANGE"),
+    )
+
+
 def delay_cause_by_airport_day(silver: DataFrame) -> DataFrame:
     """Daily delay minutes by cause at each origin airport, one row per cause present."""
     base = _scheduled(silver).withColumn("FLIGHT_DATE", F.to_date(TS))
@@ -687,6 +705,10 @@ def cancellation_reasons_pivot_query(spark, data_dir):
     return cancellation_reasons_pivot(_silver(spark, data_dir))
 
 
+def carrier_delay_cause_trend_query(spark, data_dir):
+    return carrier_delay_cause_trend(_silver(spark, data_dir))
+
+
 def delay_cause_minutes_query(spark, data_dir):
     return delay_cause_minutes(_silver(spark, data_dir))
 

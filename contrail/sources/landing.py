@@ -154,10 +154,10 @@ def typed_value(column: str, dtype) -> Column:
     return raw
 
 
-def bad_int(column: str) -> Column:
-    """True when the declared INT ``column`` holds a non-empty value that is not an int."""
-    raw = F.col(f"_raw_{column}")
-    return raw.isNotNull() & ~F.coalesce(raw.rlike(INT_TEXT) & raw.try_cast("int").isNotNull(), F.lit(False))
+def _is_bad_int(name: Column, text: Column) -> Column:
+    """True when the field of a declared INT column is neither empty nor an int."""
+    is_int = F.coalesce(text.rlike(INT_TEXT) & text.try_cast("int").isNotNull(), F.lit(False))
+    return text.isNotNull() & name.isin(*schemas.INT_FLIGHT_COLUMNS) & ~is_int
 
 
 def parse_rows(tagged: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -191,20 +191,8 @@ def rejected_flight_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
     """``rejected_flight_lines`` of lines whose fields are already parsed."""
-    tagged = with_raw_fields(tagged, schemas.FLIGHTS)
-    int_columns = schemas.INT_FLIGHT_COLUMNS
-    first_bad = F.least(
-        *[
-            F.when(bad_int(c), F.struct(_position(c).alias("p"), F.lit(c).alias("n")))
-            for c in int_columns
-        ]
-    )
-    reason = F.when(F.col("_kind") != "data", F.col("_kind")).when(first_bad.isNotNull(), F.lit("bad_number"))
-    flagged = tagged.withColumns({"REASON": reason, "_bad": first_bad})
-    return flagged.where(F.col("REASON").isNotNull()).select(
-        "file_name",
-        "line_no",
-        "REASON",
-        F.when(F.col("REASON") == "bad_number", F.col("_bad.n")).alias("FIELD"),
-        "line",
-    )
+    bad = F.zip_with("_columns", "_fields", lambda name, text: F.when(_is_bad_int(name, text), name))
+    first_bad = F.get(F.array_compact(bad), F.lit(0))
+    flagged = tagged.withColumn("FIELD", F.when(F.col("_kind") == "data", first_bad))
+    reason = F.when(F.col("_kind") != "data", F.col("_kind")).when(F.col("FIELD").isNotNull(), F.lit("bad_number"))
+    return flagged.select("file_name", "line_no", reason.alias("REASON"), "FIELD", "line").where(F.col("REASON").isNotNull())
