@@ -3,6 +3,7 @@
 import pytest
 
 from contrail.plans import pipeline
+from contrail.sources.landing import parse_flights
 from contrail.sources.tables import read_input
 
 
@@ -12,7 +13,7 @@ def test_full_refresh_twice_and_teardown(spark, data_root):
     first = {(r.LAYER, r.TABLE_NAME): r.ROW_COUNT for r in pipeline.full_refresh(spark, lines, layout).collect()}
     second = {(r.LAYER, r.TABLE_NAME): r.ROW_COUNT for r in pipeline.full_refresh(spark, lines, layout).collect()}
     assert len(first) == 9 and first == second
-    assert first[("bronze", "flights")] == pipeline.parse_flights(lines).count()
+    assert first[("bronze", "flights")] == parse_flights(lines).count()
     broken = lines.drop("line")
     with pytest.raises(Exception):
         pipeline.full_refresh(spark, broken, layout)
