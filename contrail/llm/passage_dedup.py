@@ -46,8 +46,8 @@ def drop_repeated_passages(
     a removed word goes with it; other text stays as it is.
 
     A null text has no words and stays null; a text that is all repeats becomes empty. Rows
-    without an id are neither changed nor compared. Rows that repeat an id with the same text
-    count as one document. Other columns pass through; a column named like a result is
+    without an id are neither changed nor compared. Rows that repeat an id count as one
+    document, so their texts should be the same. Other columns pass through; a column named like a result is
     replaced.
     """
     kind = Windows(length=window, gram=min(MINIMISER_WORDS, window), words=True)

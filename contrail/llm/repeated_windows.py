@@ -198,14 +198,15 @@ def repeated_windows(
 
 def covered_units(ranges: pa.Array, first: np.ndarray, length: int) -> np.ndarray:
     """Whether each unit of a slice lies in a repeated window; ``ranges`` has a list of
-    (start, count) or null for each text."""
+    (start, count) or null for each text. What lies beyond a text's end is left out."""
     depth = np.zeros(int(first[-1]) + 1, np.int64)
     lists = ranges.fill_null([]) if ranges.null_count else ranges
     sizes = np.diff(lists.offsets.to_numpy())
     spans = lists.flatten()
     if len(spans):
-        start = spans.field("start").to_numpy() + np.repeat(first[:-1], sizes)
-        end = start + spans.field("count").to_numpy() + length - 1
+        text_end = np.repeat(first[1:], sizes)
+        start = np.minimum(spans.field("start").to_numpy() + np.repeat(first[:-1], sizes), text_end)
+        end = np.minimum(start + spans.field("count").to_numpy() + length - 1, text_end)
         np.add.at(depth, start, 1)
         np.add.at(depth, end, -1)
     return np.cumsum(depth[:-1]) > 0

@@ -177,8 +177,8 @@ def drop_repeated_strings(
     inside a character; ``n_spans`` counts the maximal runs removed.
 
     A null or empty text gives zero bytes. Rows without an id are neither cut nor compared.
-    Rows that repeat an id with the same text count as one document. Other columns are not
-    read, so their names do not matter.
+    Rows that repeat an id count as one document, so their texts should be the same. Other
+    columns are not read, so their names do not matter.
     """
     kind = Windows(length=length, gram=min(GRAM_BYTES, length), words=False)
     ranges = repeated_windows(docs, kind, _string_labels(length), id_col, text_col)

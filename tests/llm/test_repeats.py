@@ -70,6 +70,9 @@ def test_repeated_rows_and_missing_ids(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     kept = sorted((r.doc_id or 0, r.n_removed) for r in drop_repeated_passages(frame, window=8).collect())
     assert kept == [(0, 0), (1, 0), (1, 0), (2, 30)]
+    mixed = spark.createDataFrame([(1, text), (2, text), (2, "short"), (3, "y " * 7)], "doc_id long, text string").coalesce(1)
+    assert sorted(r.text for r in drop_repeated_passages(mixed, window=8).collect() if r.doc_id != 2) == [text, "y " * 7]
+    assert {r.doc_id: r.n_removed for r in drop_repeated_strings(mixed, 20).collect()}[3] == 0
     assert drop_repeated_passages(frame.limit(0)).count() == 0
     assert drop_repeated_strings(frame.limit(0)).count() == 0
 
