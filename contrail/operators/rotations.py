@@ -44,12 +44,13 @@ def leg_window() -> Window:
 
 def ordered_legs(flights: DataFrame) -> DataFrame:
     """Legs with their 1-based position ``LEG`` and the previous leg's destination, scheduled
-    arrival, arrival delay and departure delay (NULL on the first leg)."""
+    clocks, arrival delay and departure delay (NULL on the first leg)."""
     w = leg_window()
     return daily_legs(flights).withColumns(
         {
             "LEG": F.row_number().over(w).cast("int"),
             "PREV_DESTINATION": F.lag("DESTINATION_AIRPORT").over(w),
+            "PREV_SCHEDULED_DEPARTURE": F.lag("SCHEDULED_DEPARTURE").over(w),
             "PREV_SCHEDULED_ARRIVAL": F.lag("SCHEDULED_ARRIVAL").over(w),
             "PREV_ARRIVAL_DELAY": F.lag("ARRIVAL_DELAY").over(w),
             "PREV_DEPARTURE_DELAY": F.lag("DEPARTURE_DELAY").over(w),

@@ -16,15 +16,17 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 from contrail import schemas
 from contrail.functions.temporal import month_key
 from contrail.operators.lookups import with_airline, with_destination, with_origin
+from contrail.plans.gold import daily_summary
 from contrail.plans.landing import NATURAL_KEY
 from contrail.plans.silver import airports_silver, cleaned_flights
-from contrail.session import scratch_path
+from contrail.session import checkpoint_root, scratch_path
 from contrail.sources.landing import flight_lines, parse_flights
 from contrail.sources.tables import read_input
 
 TS = "SCHEDULED_DEPARTURE_TS"
 ORDER_COLUMNS = ["landed_at", "file_name", "line_no"]
 ORDER_FIELDS = [StructField("landed_at", TimestampNTZType()), StructField("file_name", StringType()), StructField("line_no", IntegerType())]
+CORRECTIONS_PREFIX = "raw/flights/corrections/"
 FILE_FIELD = StructField("file_name", StringType())
 
 
@@ -35,27 +37,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _stored(spark: SparkSession, path: str, fields: list[StructField], month: StructField) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, fields: list[StructField], part: StructField) -> DataFrame:
     """Rows stored under ``path``, in the declared columns; none if nothing was stored yet."""
-    schema = StructType([*fields, StructField("_kept", BooleanType()), month])
+    schema = StructType([*fields, StructField("_kept", BooleanType()), part])
     if not _exists(spark, path):
         return spark.createDataFrame([], schema).drop("_kept")
     return spark.read.schema(schema).parquet(path).where("_kept").drop("_kept")
 
 
-def _rewrite_months(fresh: DataFrame, touched: DataFrame, path: str) -> None:
-    """Replace the months of ``touched`` (its one column) under ``path`` by those in ``fresh``."""
-    spark, month = fresh.sparkSession, touched.columns[0]
-    stage = scratch_path(spark, "months")
+def rewrite_partitions(fresh: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the partitions that ``touched`` names in its one column under ``path`` by their
+    rows in ``fresh``. Of one without rows only a marker stays."""
+    spark, part = fresh.sparkSession, touched.columns[0]
+    stage = scratch_path(spark, "partitions")
     rows = fresh.withColumn("_kept", F.lit(True))
     rows.unionByName(touched.withColumn("_kept", F.lit(False)), allowMissingColumns=True).write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month).parquet(path)
+    # Few files for each partition; adaptive execution splits a large one.
+    staged = spark.read.parquet(stage).hint("rebalance", F.col(part))
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
-def _of_months(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    month = touched.columns[0]
-    return rows.join(touched.withColumnRenamed(month, "_touched"), F.col(month).eqNullSafe(F.col("_touched")), "left_semi")
+def _of_parts(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    part = touched.columns[0]
+    return rows.join(touched.withColumnRenamed(part, "_touched"), F.col(part).eqNullSafe(F.col("_touched")), "left_semi")
 
 
 def silver_keeping(flights: DataFrame, airlines: DataFrame, corrected_airports: DataFrame, *keep: str) -> DataFrame:
@@ -77,14 +81,14 @@ def month_partition_rebuild(
     fresh = silver_keeping(flights, airlines, airports_silver(airports), "file_name").withColumn("YEAR_MONTH", month_key(TS).cast("int"))
     touched = fresh.select("YEAR_MONTH").distinct()
     files = flight_lines(lines).select("file_name").distinct()
-    others = _of_months(_stored(spark, target, fields, month), touched).join(files, "file_name", "left_anti")
-    _rewrite_months(fresh.unionByName(others), touched, target)
+    others = _of_parts(stored_rows(spark, target, fields, month), touched).join(files, "file_name", "left_anti")
+    rewrite_partitions(fresh.unionByName(others), touched, target)
     return read_month_partitioned_silver(spark, target)
 
 
 def read_month_partitioned_silver(spark: SparkSession, target: str) -> DataFrame:
     fields = [*schemas.FLIGHTS_SILVER.fields, FILE_FIELD]
-    return _stored(spark, target, fields, StructField("YEAR_MONTH", IntegerType())).select("YEAR_MONTH", *schemas.FLIGHTS_SILVER.fieldNames())
+    return stored_rows(spark, target, fields, StructField("YEAR_MONTH", IntegerType())).select("YEAR_MONTH", *schemas.FLIGHTS_SILVER.fieldNames())
 
 
 def upsert_flights_silver(
@@ -98,20 +102,97 @@ def upsert_flights_silver(
     again after a stop half-way, changes nothing, since the newest versions stay the same.
     """
     month = StructField("_part", IntegerType())
-    columns = schemas.FLIGHTS.fieldNames()
     new = parse_flights(lines, keep=tuple(ORDER_COLUMNS)).dropna(subset=NATURAL_KEY)
     new = new.withColumn("_part", (F.col("YEAR") * 100 + F.col("MONTH")).cast("int"))
     touched = new.select("_part").distinct()
-    known = _of_months(_stored(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
-    latest = known.unionByName(new).groupBy(*NATURAL_KEY).agg(
-        F.max(F.struct(*ORDER_COLUMNS, F.struct(*columns, "_part").alias("_row"))).alias("_best")
-    )
-    latest = latest.select(*[F.col(f"_best.{c}").alias(c) for c in ORDER_COLUMNS], "_best._row.*")
-    _rewrite_months(latest, touched, f"{target}/versions")
-    versions = _of_months(_stored(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
+    known = _of_parts(stored_rows(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
+    rewrite_partitions(newest_versions(known.unionByName(new)), touched, f"{target}/versions")
+    versions = _of_parts(stored_rows(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
     rebuilt = silver_keeping(versions, airlines, airports_silver(airports), "_part")
-    _rewrite_months(rebuilt, touched, f"{target}/silver")
-    return _stored(spark, f"{target}/silver", schemas.FLIGHTS_SILVER.fields, month).drop("_part")
+    rewrite_partitions(rebuilt, touched, f"{target}/silver")
+    return stored_rows(spark, f"{target}/silver", schemas.FLIGHTS_SILVER.fields, month).drop("_part")
+
+
+PART = StructField("_part", IntegerType())
+HISTORY = [*ORDER_FIELDS, *schemas.FLIGHTS.fields]
+
+
+def publish_landed_files(
+    spark: SparkSession, lines: DataFrame, airlines: DataFrame, airports: DataFrame, target: str
+) -> DataFrame:
+    """Add newly landed files to silver and to the daily report, and return the report.
+
+    Every landed version of a flight is kept in a history, so that a file can be withdrawn
+    later. Files on the record of withdrawn ones are not loaded again, and files that were
+    loaded before are replaced, so a repeated call changes nothing.
+    """
+    new = parse_flights(lines, keep=tuple(ORDER_COLUMNS)).dropna(subset=NATURAL_KEY)
+    new = new.join(_withdrawn_files(spark, target), "file_name", "left_anti")
+    new = new.withColumn("_part", (F.col("YEAR") * 100 + F.col("MONTH")).cast("int"))
+    files = flight_lines(lines).select("file_name").distinct()
+    checkpoint_root(spark)
+    touched = new.select("_part").distinct().checkpoint()
+    others = _of_parts(stored_rows(spark, f"{target}/history", HISTORY, PART), touched).join(files, "file_name", "left_anti")
+    rewrite_partitions(new.unionByName(others), touched, f"{target}/history")
+    return _publish_months(spark, touched, airlines, airports, target)
+
+
+def withdraw_landed_files(
+    spark: SparkSession, files: DataFrame, airlines: DataFrame, airports: DataFrame, target: str
+) -> DataFrame:
+    """Take the files named in ``files`` (column ``file_name``) back out of silver and the daily
+    report, and return the report.
+
+    The newest remaining version of each flight takes effect again. Withdrawn files stay on
+    record. Naming a file twice, or one that never landed, changes nothing.
+    """
+    files = files.select("file_name").dropna().distinct()
+    files.join(_withdrawn_files(spark, target), "file_name", "left_anti").write.mode("append").parquet(f"{target}/withdrawn")
+    history = stored_rows(spark, f"{target}/history", HISTORY, PART)
+    checkpoint_root(spark)
+    touched = history.join(files, "file_name", "left_semi").select("_part").distinct().checkpoint()
+    return _publish_months(spark, touched, airlines, airports, target)
+
+
+def _withdrawn_files(spark: SparkSession, target: str) -> DataFrame:
+    schema = StructType([FILE_FIELD])
+    if not _exists(spark, f"{target}/withdrawn"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target}/withdrawn")
+
+
+def _publish_months(
+    spark: SparkSession, touched: DataFrame, airlines: DataFrame, airports: DataFrame, target: str
+) -> DataFrame:
+    """Rebuild silver and the daily report of the months ``touched`` from the history."""
+    history = _of_parts(stored_rows(spark, f"{target}/history", HISTORY, PART), touched)
+    remaining = history.join(_withdrawn_files(spark, target), "file_name", "left_anti")
+    silver = silver_keeping(newest_versions(remaining), airlines, airports_silver(airports), "_part")
+    rewrite_partitions(silver, touched, f"{target}/silver")
+    silver = stored_rows(spark, f"{target}/silver", schemas.FLIGHTS_SILVER.fields, PART)
+    # Flights of all months without a valid departure share the report's group without a date.
+    undated = touched.limit(0).unionByName(spark.createDataFrame([(None,)], StructType([PART])))
+    dated = _of_parts(silver.where(F.col(TS).isNotNull()), touched)
+    report = daily_summary(dated.unionByName(silver.where(F.col(TS).isNull())))
+    report = report.withColumn("_part", month_key("SCHEDULED_DATE"))
+    rewrite_partitions(report, touched.unionByName(undated), f"{target}/daily_summary")
+    return stored_rows(spark, f"{target}/daily_summary", schemas.DAILY_SUMMARY.fields, PART).drop("_part")
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """The last landed row of every flight by natural key."""
+    others = [c for c in rows.columns if c not in ORDER_COLUMNS]
+    latest = rows.groupBy(*NATURAL_KEY).agg(F.max(F.struct(*ORDER_COLUMNS, F.struct(*others).alias("_row"))).alias("_best"))
+    return latest.select(*[F.col(f"_best.{c}").alias(c) for c in ORDER_COLUMNS], "_best._row.*")
+
+
+def withdraw_landed_files_query(spark, data_dir):
+    """The daily report once all files are loaded and the correction files withdrawn again."""
+    lines, airlines, airports = (read_input(spark, data_dir, n) for n in ("landing_lines", "airlines", "airports"))
+    target = scratch_path(spark, "published-flights")
+    publish_landed_files(spark, lines, airlines, airports, target)
+    corrections = lines.select("file_name").where(F.col("file_name").startswith(CORRECTIONS_PREFIX))
+    return withdraw_landed_files(spark, corrections, airlines, airports, target)
 
 
 def month_partition_rebuild_query(spark, data_dir):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schemas
+from contrail.functions.measures import on_time_count, rounded_mean, rounded_ratio
 from contrail.sources.landing import (
     AIRLINES_FILE,
     AIRPORTS_FILE,
@@ -182,6 +183,26 @@ def latest_flight_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def correction_restatement(lines: DataFrame) -> DataFrame:
+    """How later files changed each carrier's day: on-time share and mean arrival delay from
+    the first landed version of every flight and from the newest.
+
+    Only days with a changed flight appear; a file sent again with equal values changes none.
+    """
+    order = ["landed_at", "file_name", "line_no"]
+    rows = parse_flights(lines, keep=tuple(order)).dropna(subset=NATURAL_KEY)
+    version = F.struct(*order, F.struct(*schemas.FLIGHTS.fieldNames()).alias("row"))
+    flights = rows.groupBy(*NATURAL_KEY).agg(F.min(version).alias("first"), F.max(version).alias("newest"))
+    delays = {v: F.col(f"{v}.row.ARRIVAL_DELAY") for v in ("first", "newest")}
+    days = flights.groupBy("YEAR", "MONTH", "DAY", "AIRLINE").agg(
+        F.count(F.lit(1)).alias("FLIGHTS"),
+        F.count_if(~F.col("first.row").eqNullSafe(F.col("newest.row"))).alias("CHANGED"),
+        *[rounded_ratio(on_time_count(d), F.count(F.lit(1)), 4).alias(f"{v.upper()}_ON_TIME_RATE") for v, d in delays.items()],
+        *[rounded_mean(d, 2).alias(f"{v.upper()}_AVG_ARRIVAL_DELAY_MIN") for v, d in delays.items()],
+    )
+    return days.where(F.col("CHANGED") > 0)
+
+
 def ingest_bronze_query(spark, data_dir):
     """Flights rows that ingest appends to bronze from the landed files."""
     return bronze_flights(landed_lines(spark, data_dir))
@@ -213,3 +234,7 @@ def resend_file_detection_query(spark, data_dir):
 
 def latest_flight_versions_query(spark, data_dir):
     return latest_flight_versions(landed_lines(spark, data_dir))
+
+
+def correction_restatement_query(spark, data_dir):
+    return correction_restatement(landed_lines(spark, data_dir))

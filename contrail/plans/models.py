@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from contrail.functions.temporal import iso_weekday
 from contrail.operators.lookups import checked_broadcast
 from contrail.operators.percentiles import nearest_rank_percentiles
+from contrail.plans.incremental import upsert_flights_silver_query
 from contrail.plans.silver import silver_from_folder
 from contrail.session import checkpoint_root, scratch_path
 
@@ -58,7 +59,7 @@ def split_by_month(rows: DataFrame, last_train_month: int = TRAIN_LAST_MONTH) ->
 def classifier_pipeline(label: str) -> Pipeline:
     """One-hot carrier, airports, hour and weekday plus scaled clock and distance, into a
     regularised logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}__i" for c in CATEGORICAL], outputCols=[f"{c}__v" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -66,27 +67,39 @@ def classifier_pipeline(label: str) -> Pipeline:
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, maxIter=60, regParam=0.001, elasticNetParam=0.0, standardization=True
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def fit_and_score(
-    silver_rows: DataFrame, label_expr: Column, model_path: str | None
-) -> tuple[PipelineModel, DataFrame]:
-    rows = scheduled_features(silver_rows).withColumn("_label", label_expr.cast("double"))
-    train, test = split_by_month(rows)
-    model = classifier_pipeline("_label").fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(test).withColumn("_p", vector_to_array("probability")[1])
-    return model, scored
+def fit_and_store(silver_rows: DataFrame, label: Column, model_path: str) -> None:
+    """Fit the classifier to ``label`` on all given flights and store it under ``model_path``,
+    in place of a model that lies there."""
+    rows = scheduled_features(silver_rows).withColumn("_label", label.cast("double"))
+    classifier_pipeline("_label").fit(rows).write().overwrite().save(model_path)
+
+
+def score_stored(silver_rows: DataFrame, model_path: str) -> DataFrame:
+    """``silver_rows`` with ``_p``, the chance that the model stored under ``model_path`` gives
+    them. Only what is known before departure counts; nothing is fitted."""
+    scored = PipelineModel.load(model_path).transform(scheduled_features(silver_rows))
+    return scored.withColumn("_p", vector_to_array("probability")[1])
 
 
-def arrival_delay_classifier(silver: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Probability that each November-December flight arrives more than 15 minutes late."""
-    rows = silver.where(
+def completed_flights(silver: DataFrame) -> DataFrame:
+    """Flights that arrived where planned, with a known arrival delay and departure time."""
+    return silver.where(
         (F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0) & F.col("ARRIVAL_DELAY").isNotNull() & F.col(TS).isNotNull()
     )
-    _, scored = fit_and_score(rows, F.col("ARRIVAL_DELAY") > 15, model_path)
+
+
+def train_late_arrivals(silver: DataFrame, model_path: str) -> None:
+    """Learn from completed flights which arrive more than 15 minutes late."""
+    fit_and_store(completed_flights(silver), F.col("ARRIVAL_DELAY") > 15, model_path)
+
+
+def score_late_arrivals(silver: DataFrame, model_path: str) -> DataFrame:
+    """Each flight's chance to arrive late, by a model that ``train_late_arrivals`` stored, beside
+    whether it did (NULL while unknown)."""
+    scored = score_stored(silver.where(F.col(TS).isNotNull()), model_path)
     return scored.select(
         silver_column(scored, "AIRLINE"),
         "FLIGHT_NUMBER",
@@ -98,15 +111,25 @@ def arrival_delay_classifier(silver: DataFrame, model_path: str | None = None) -
     )
 
 
+def arrival_delay_classifier(silver: DataFrame, model_path: str) -> DataFrame:
+    """Probability that each November-December flight arrives more than 15 minutes late, by a
+    model of the earlier months."""
+    train, test = split_by_month(completed_flights(silver))
+    train_late_arrivals(train, model_path)
+    return score_late_arrivals(test, model_path)
+
+
 def silver_column(df: DataFrame, name: str) -> Column:
     """A code column restored to NULL where features stood in a placeholder."""
     return F.when(F.col(name) != "(none)", F.col(name)).alias(name)
 
 
-def cancellation_risk_model(silver: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Probability that each November-December flight is cancelled."""
-    rows = silver.where(F.col(TS).isNotNull() & F.col("CANCELLED").isin(0, 1))
-    _, scored = fit_and_score(rows, F.col("CANCELLED") == 1, model_path)
+def cancellation_risk_model(silver: DataFrame, model_path: str) -> DataFrame:
+    """Probability that each November-December flight is cancelled, by a model of the earlier
+    months, which is stored under ``model_path`` for ``score_stored``."""
+    train, test = split_by_month(silver.where(F.col(TS).isNotNull() & F.col("CANCELLED").isin(0, 1)))
+    fit_and_store(train, F.col("CANCELLED") == 1, model_path)
+    scored = score_stored(test, model_path)
     return scored.select(
         silver_column(scored, "AIRLINE"), "FLIGHT_NUMBER", silver_column(scored, "ORIGIN_AIRPORT"), TS,
         "CANCELLED", F.col("_p").alias("PROB_CANCELLED"),
@@ -158,9 +181,7 @@ def arrival_delay_regression(silver: DataFrame, fine_min_rows: int = 40) -> Data
     with the lower mean absolute error is refitted on January-October and scores the test
     months. Medians minimise absolute error and stay robust to the long tail of delays.
     """
-    rows = silver.where(
-        (F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0) & F.col("ARRIVAL_DELAY").isNotNull() & F.col(TS).isNotNull()
-    ).withColumn("_hour", F.hour(TS))
+    rows = completed_flights(silver).withColumn("_hour", F.hour(TS))
     train, test = split_by_month(rows)
     fit_part, check_part = train.where(_month() <= 8), train.where(_month() > 8)
     coarse = _mae(_median_predictions(fit_part, check_part, None))
@@ -334,3 +355,10 @@ def daily_volume_forecast_query(spark, data_dir):
 
 def airport_delay_clusters_query(spark, data_dir):
     return airport_delay_clusters(silver_from_folder(spark, data_dir))
+
+
+def score_landed_flights_query(spark, data_dir):
+    """Late-arrival chances of the landed flights, by a model trained on the year's flights."""
+    path = _model_path(spark, "late_arrivals")
+    train_late_arrivals(silver_from_folder(spark, data_dir), path)
+    return score_late_arrivals(upsert_flights_silver_query(spark, data_dir), path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.labels import CAUSE_NAMES
+from contrail.functions.labels import CAUSE_NAMES, distance_band
 from contrail.functions.measures import on_time_count, rate, rate_difference, rounded_mean, rounded_ratio
 from contrail.functions.temporal import iso_weekday, month_key, previous_month_key
 from contrail.operators.lookups import checked_broadcast
@@ -689,6 +689,38 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_from_folder(spark, data_dir)
 
 
+CUBE_DIMENSIONS = ["YEAR_MONTH", "AIRLINE", "ORIGIN_STATE", "TIPO_RUTA"]
+
+
+def punctuality_cube(silver: DataFrame) -> DataFrame:
+    """Punctuality and fleet size for every combination of month, carrier, origin state and
+    distance band; ``LEVEL`` names the dimensions that a row is broken down by.
+
+    Flights are first counted by all dimensions and aircraft, so only that compact table is
+    multiplied for the sixteen levels.
+    """
+    base = _scheduled(silver).withColumns({"YEAR_MONTH": month_key(TS), "TIPO_RUTA": distance_band("DISTANCE")})
+    counted = base.groupBy(*CUBE_DIMENSIONS, "TAIL_NUMBER").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("CANCELLED") == 1).alias("cancelled"), on_time_count("ARRIVAL_DELAY").alias("on_time")
+    )
+    broken_down_by = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
+    cube = counted.cube(*CUBE_DIMENSIONS).agg(
+        broken_down_by.alias("LEVEL"),
+        F.sum("flights").alias("FLIGHTS"),
+        F.sum("cancelled").alias("CANCELLED"),
+        F.sum("on_time").alias("ON_TIME"),
+        F.count_distinct("TAIL_NUMBER").alias("AIRCRAFT"),
+    )
+    level = F.when(F.col("LEVEL") == "", "TOTAL").otherwise(F.col("LEVEL")).alias("LEVEL")
+    return cube.where(F.col("FLIGHTS") > 0).select(
+        level, *CUBE_DIMENSIONS, "FLIGHTS", "CANCELLED", "ON_TIME", rate("ON_TIME", "FLIGHTS").alias("ON_TIME_RATE"), "AIRCRAFT"
+    )
+
+
+def punctuality_cube_query(spark, data_dir):
+    return punctuality_cube(silver_from_folder(spark, data_dir))
+
+
 def carrier_monthly_scorecard_query(spark, data_dir):
     return carrier_monthly_scorecard(_silver(spark, data_dir))
 
@@ -1131,3 +1163,20 @@ UNION ALL SELECT 'bad_length', bad_length FROM i UNION ALL SELECT 'kept', kept F
 UNION ALL SELECT 'added_by_joins', output - kept FROM i, o UNION ALL SELECT 'output', output FROM o
 UNION ALL SELECT 'null_timestamp', null_timestamp FROM o UNION ALL SELECT 'no_airline_name', no_airline_name FROM o
 """)
+
+PUNCTUALITY_CUBE_SQL = with_silver(f"""
+, base AS (
+  SELECT CAST(strftime(SCHEDULED_DEPARTURE_TS, '%Y%m') AS INTEGER) AS YEAR_MONTH, AIRLINE, ORIGIN_STATE,
+    CASE WHEN DISTANCE <= 800 THEN 'Corta (<= 800 mi)' WHEN DISTANCE <= 2500 THEN 'Media (801 - 2500 mi)'
+      ELSE 'Larga (> 2500 mi)' END AS TIPO_RUTA, CANCELLED, ARRIVAL_DELAY, TAIL_NUMBER
+  FROM flights_silver WHERE SCHEDULED_DEPARTURE_TS IS NOT NULL
+)
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN GROUPING(YEAR_MONTH) = 0 THEN 'YEAR_MONTH' END,
+    CASE WHEN GROUPING(AIRLINE) = 0 THEN 'AIRLINE' END, CASE WHEN GROUPING(ORIGIN_STATE) = 0 THEN 'ORIGIN_STATE' END,
+    CASE WHEN GROUPING(TIPO_RUTA) = 0 THEN 'TIPO_RUTA' END), ''), 'TOTAL') AS LEVEL,
+  YEAR_MONTH, AIRLINE, ORIGIN_STATE, TIPO_RUTA, count(*) AS FLIGHTS, count(*) FILTER (CANCELLED = 1) AS CANCELLED,
+  count(*) FILTER (ARRIVAL_DELAY <= 15) AS ON_TIME,
+  {exact_round_sql('count(*) FILTER (ARRIVAL_DELAY <= 15)', 'count(*)', 4)} AS ON_TIME_RATE,
+  count(DISTINCT TAIL_NUMBER) AS AIRCRAFT
+FROM base GROUP BY CUBE (YEAR_MONTH, AIRLINE, ORIGIN_STATE, TIPO_RUTA) HAVING count(*) > 0
+""")

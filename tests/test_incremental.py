@@ -3,7 +3,9 @@
 import datetime as dt
 
 from contrail import schemas
-from contrail.plans.incremental import month_partition_rebuild, upsert_flights_silver
+from contrail.plans.gold import daily_summary
+from contrail.plans.incremental import month_partition_rebuild, publish_landed_files, upsert_flights_silver, withdraw_landed_files
+from contrail.plans.landing import correction_restatement
 from contrail.plans.silver import airports_silver, flights_silver
 from contrail.session import scratch_path
 from contrail.sources.landing import parse_flights, read_landed_files
@@ -75,3 +77,30 @@ def test_folder_lines_are_numbered_across_splits(spark, tmp_path):
         ("raw/flights/2015-01/c.csv", 1, "one\r"),
         ("raw/flights/2015-01/c.csv", 2, "two"),
     ]
+
+
+def test_withdrawn_files_leave_no_trace(spark):
+    target = scratch_path(spark, "test-withdraw")
+    airlines, airports = dimensions(spark)
+    expected = daily_summary(flights_silver(parse_flights(landed(spark, FIRST)), airlines, airports_silver(airports))).collect()
+    odd = {"c": (7, [flight(FLIGHT_NUMBER=9, MONTH=3), flight(FLIGHT_NUMBER=9, SCHEDULED_DEPARTURE=2400)])}
+    publish_landed_files(spark, landed(spark, FIRST), airlines, airports, target)
+    # One group each for January, March and the flight without a valid departure; February is gone.
+    assert publish_landed_files(spark, landed(spark, SECOND | odd), airlines, airports, target).count() == 3
+    names = [[("raw/flights/c.csv",)], [("raw/flights/b.csv",), ("raw/flights/never.csv",)], [("raw/flights/b.csv",)]]
+    for files in names:
+        report = withdraw_landed_files(spark, spark.createDataFrame(files, "file_name string"), airlines, airports, target)
+    assert sorted(map(str, report.collect())) == sorted(map(str, expected))
+    # A withdrawn file that lands again stays out.
+    report = publish_landed_files(spark, landed(spark, SECOND), airlines, airports, target)
+    assert sorted(map(str, report.collect())) == sorted(map(str, expected))
+
+
+def test_restatement_compares_first_and_newest(spark):
+    files = {
+        "a": (1, [flight(ARRIVAL_DELAY=10), flight(FLIGHT_NUMBER=8, ARRIVAL_DELAY=15), flight(FLIGHT_NUMBER=9), flight(DAY=3)]),
+        "b": (2, [flight(ARRIVAL_DELAY=90), flight(DAY=3)]),
+        "c": (3, [flight(ARRIVAL_DELAY=21)]),
+    }
+    # Two of three flights were on time at first, with delays of 10 and 15 minutes; then one.
+    assert [tuple(r) for r in correction_restatement(landed(spark, files)).collect()] == [(2015, 1, 2, "AA", 3, 1, 0.6667, 0.3333, 12.5, 18.0)]
