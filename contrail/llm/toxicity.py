@@ -1,8 +1,8 @@
 """Toxicity: a linear-chain conditional random field tags toxic words.
 
 Labels are given for documents, so word labels are derived first: in a toxic document, a word is
-toxic if it, or its beginning, occurs almost only in toxic documents. The field is fitted to
-these tags. Forward-backward marginals give each word's chance of being toxic. Words that are more
+toxic if it, or its beginning, occurs far more often in toxic documents of the same language than
+in clean ones, and chance does not explain it. The field is fitted to these tags. Forward-backward marginals give each word's chance of being toxic. Words that are more
 likely toxic than not are reported with their offsets, and their summed chances give the score.
 """
 
@@ -21,9 +21,15 @@ from contrail.llm.labelled_samples import in_fold, labelled_sample
 from contrail.llm.text_arrays import BYTE_CODES, LOWER, RangeHash, expand, find_words, slices
 from contrail.sources.tables import read_input
 
-PER_LABEL = 1200
+#: Texts of each label and language that the model is fitted on.
+PER_LABEL = 400
 FEATURE_BITS = 18
-PREFIX_BYTES = (3, 4, 5, 6)
+PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
+#: Tells the beginning of a longer word from a word that is spelled like it.
+LONGER = np.uint64(0x9E3779B97F4A7C15)
+#: Expected share of words taken for toxic by chance, and how much more often a toxic word must occur in toxic texts.
+FALSE_SHARE = 0.05
+LEAST_RATIO = 10
 #: Words of one chain; the field has no memory across chains.
 CHAIN_WORDS = 64
 TEXTS_AT_ONCE = 2048
@@ -48,9 +54,11 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     """Feature numbers (a row for each word: itself and its beginnings), and the words."""
     start, end, first = find_words(LOWER[data], offsets, ALPHANUMERIC)
     hashes = RangeHash(BYTE_CODES[LOWER[data]])
-    ends = [end, *(np.where(end - start >= n, start + n, end) for n in PREFIX_BYTES)]
-    salted = [(hashes.of(start, e) + np.uint64(i)) >> np.uint64(64 - FEATURE_BITS) for i, e in enumerate(ends)]
-    return np.stack(salted, axis=1).astype(np.int64), start, end, first
+    keys = [hashes.of(start, end)]
+    for n in PREFIX_BYTES:
+        longer = end - start > n
+        keys.append(hashes.of(start, np.where(longer, start + n, end)) ^ np.where(longer, LONGER, np.uint64(0)))
+    return (np.stack(keys, axis=1) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), start, end, first
 
 
 def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,21 +94,60 @@ def marginals(weight: np.ndarray, real: np.ndarray, pairs: np.ndarray) -> tuple[
     return np.where(real, chance, 0), seen_pairs
 
 
-def _word_tags(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Toxic words of toxic texts: a feature is telling if it occurs in three toxic texts and in
-    one of fifty, and twenty times as often as in clean ones."""
-    size = 1 << FEATURE_BITS
-    seen = np.unique(features + (text * size)[:, None])
-    of_text, feature = seen // size, seen % size
-    bad = np.bincount(feature, weights=toxic[of_text], minlength=size)
-    good = np.bincount(feature, minlength=size) - bad
-    rate = (bad / max(toxic.sum(), 1)) / ((good + 0.5) / max((~toxic).sum(), 1))
-    telling = (bad >= max(3, 0.02 * toxic.sum())) & (rate >= 20)
-    return telling[features].any(axis=1) & toxic[text]
-
+def _telling(bad: np.ndarray, good: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """Which features mark toxic texts, from the numbers of toxic and clean texts that hold them.
 
-def fit_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, rate: float = 0.5) -> ToxicityModel:
-    """Fit the field by gradient ascent on the log likelihood of the derived tags."""
+    The chance of so many toxic texts among a feature's texts has the Chernoff bound as its limit, and
+    the Benjamini-Hochberg rule keeps the expected share of false finds low. Features in too few
+    texts to pass, even if all were toxic, are not tested and do not make the rule stricter.
+    """
+    if not toxic or not clean:
+        return np.zeros(len(bad), bool)
+    texts, share = bad + good, toxic / (toxic + clean)
+    expected = np.maximum(texts * share, 1e-9), np.maximum(texts * (1 - share), 1e-9)
+    excess = bad * np.log(np.maximum(bad, 1) / expected[0]) + good * np.log(np.maximum(good, 1) / expected[1])
+    chance = np.where(bad > expected[0], np.exp(-excess), 1.0)
+    at_least = np.bincount(texts.astype(np.int64))[::-1].cumsum()[::-1]
+    passing = np.flatnonzero(share ** np.arange(1, len(at_least)) * at_least[1:] <= FALSE_SHARE)
+    if not len(passing):
+        return np.zeros(len(bad), bool)
+    tested = texts > passing[0]
+    ordered = np.sort(chance[tested])
+    found = np.flatnonzero(ordered <= FALSE_SHARE * np.arange(1, len(ordered) + 1) / len(ordered))
+    limit = ordered[found[-1]] if len(found) else -1.0
+    return tested & (chance <= limit) & (bad / toxic >= LEAST_RATIO * (good + 0.5) / clean)
+
+
+def _word_tags(features: np.ndarray, text: np.ndarray, toxic: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """Toxic words of toxic texts; each language's texts are compared among themselves.
+
+    Copied passages would make any rare word in them look telling, so a text counts for a feature
+    only where no earlier text of its label has it between the same two words.
+    """
+    size = 1 << FEATURE_BITS
+    follows = np.concatenate([[False], text[1:] == text[:-1]])
+    before = np.where(follows, np.roll(features[:, 0], 1), 0)
+    after = np.where(np.roll(follows, -1), np.roll(features[:, 0], -1), 0)
+    context = (before * size + after) * 2 + toxic[text]
+    tags = np.zeros(len(features), bool)
+    for one in np.unique(language):
+        words = np.flatnonzero(language[text] == one)
+        fresh = []
+        for column in features[words].T:
+            _, first = np.unique(context[words] * size + column, return_index=True)
+            fresh.append(np.unique(text[words][first] * size + column[first]))
+        seen = np.unique(np.concatenate(fresh))
+        of_text, feature = seen // size, seen % size
+        bad = np.bincount(feature[toxic[of_text]], minlength=size)
+        good = np.bincount(feature[~toxic[of_text]], minlength=size)
+        here = language == one
+        tags[words] = _telling(bad, good, (toxic & here).sum(), (~toxic & here).sum())[features[words]].any(axis=1)
+    return tags & toxic[text]
+
+
+def fit_toxicity(texts: pa.Array, toxic: np.ndarray, language: np.ndarray | None = None, rounds: int = 40, rate: float = 0.5) -> ToxicityModel:
+    """Fit the field by gradient ascent on the log likelihood of the derived tags. Without
+    ``language``, a value for each text, all texts count as one language."""
     model = ToxicityModel(np.zeros(1 << FEATURE_BITS), np.zeros((2, 2)))
     if not len(texts) or toxic.all() or not toxic.any():
         model.slope, model.shift = 0.0, -30.0 if not toxic.any() else 30.0
@@ -110,7 +157,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, rate: flo
     sizes = np.concatenate([np.diff(p[0][3]) for p in parts])
     first = np.concatenate([[0], np.cumsum(sizes)])
     text = np.repeat(np.arange(len(sizes)), sizes)
-    tags = _word_tags(features, text, toxic)
+    tags = _word_tags(features, text, toxic, np.zeros(len(sizes), np.int64) if language is None else language)
     places, real = _chains(first)
     tag = tags[places] & real
     before, after = tag[:-1][real[1:]], tag[1:][real[1:]]
@@ -185,11 +232,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
-    """Fit on up to ``per_label`` documents of each value of ``labels.toxic``. Documents whose
+    """Fit on up to ``per_label`` documents of each value of ``labels.toxic`` in each language
+    (``docs.lang``), so that a rare language is learned as well as a common one. Documents whose
     id's CRC-32 leaves remainder 1 by 3 are held out for measuring."""
-    known = labels.where(~in_fold("doc_id", 3, 1)).select("doc_id", F.col("toxic").alias("label"))
-    sample = labelled_sample(docs, known, per_label)
-    return fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+    known = labels.where(~in_fold("doc_id", 3, 1) & F.col("toxic").isNotNull()).join(docs.select("doc_id", "lang"), "doc_id")
+    kind = F.concat((F.col("toxic") == 1).cast("int").cast("string"), F.coalesce("lang", F.lit("")))
+    sample = labelled_sample(docs, known.select("doc_id", kind.alias("label")), per_label)
+    kinds = sample["label"].to_pylist()
+    return fit_toxicity(sample["text"].combine_chunks(), np.array([k[0] == "1" for k in kinds], bool), np.array([k[1:] for k in kinds], str))
 
 
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
