@@ -2,8 +2,8 @@
 
 A closed syncmer is a run of words whose smallest inner word pair stands at its start or end.
 Whether a run is one depends on its own words alone, so a passage has the same anchors in any
-context, and their positions can be matched. A document's fingerprint keeps the smallest hashes of
-its anchors; two fingerprints estimate the share of anchors that their documents have in common.
+context, and their positions can be matched. A document's fingerprint holds all its anchors at the
+places of their words; two fingerprints tell which anchors their documents share, and where.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from contrail.sources.tables import read_input
 
 RUN_WORDS = 5
-SKETCH_ANCHORS = 64
 RANGES_PER_PARTITION = 4
 
 
@@ -45,28 +44,35 @@ def anchors(text: Column, run: int = RUN_WORDS) -> Column:
     return F.when(F.coalesce(F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     ")), F.lit("")) == "", F.array().cast("array<int>")).otherwise(_let(hashed, chosen))
 
 
-def sketch(text: Column, run: int = RUN_WORDS, size: int = SKETCH_ANCHORS) -> Column:
-    """The ``size`` smallest different anchors of a text, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors(text, run)))), 1, size)
-
-
-def sketch_text(sketched: Column) -> Column:
-    """A sketch as eight hexadecimal digits an anchor."""
-    return F.array_join(F.transform(sketched, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
-
-
-def likeness(left: Column, right: Column, size: int = SKETCH_ANCHORS) -> Column:
-    """Estimated share of anchors in common, from 0 to 1: twice the common ones over the sum of
+def likeness(left: Column, right: Column) -> Column:
+    """Share of different anchors in common, from 0 to 1: twice the common ones over the sum of
     both documents' anchors. Two documents without anchors are alike."""
-    smallest = F.slice(F.array_sort(F.array_union(left, right)), 1, size)
+    known = F.struct(*(F.array_compact(F.array_distinct(side)).alias(name) for side, name in ((left, "left"), (right, "right"))))
     return _let(
-        smallest,
-        lambda s: F.when(F.size(s) == 0, 1.0).otherwise(
-            _let(F.size(F.array_intersect(F.array_intersect(s, left), right)), lambda n: 2.0 * n / (F.size(s) + n))
+        known,
+        lambda k: F.when(F.size(k["left"]) + F.size(k["right"]) == 0, 1.0).otherwise(
+            2.0 * F.size(F.array_intersect(k["left"], k["right"])) / (F.size(k["left"]) + F.size(k["right"]))
         ),
     )
 
 
+def matches(left: Column, right: Column) -> Column:
+    """``word``, ``other``: for each anchor in common, the word positions at which it first begins
+    in either document, in order of ``word``."""
+
+    def placed(side: Column, other: bool) -> Column:
+        # The first place on the left is sorted last, and so beside the first one on the right.
+        entries = F.transform(side, lambda anchor, i: F.struct(anchor.alias("anchor"), F.lit(other).alias("other"), (i if other else -i).alias("at")))
+        return F.filter(entries, lambda entry: entry["anchor"].isNotNull())
+
+    def pair(entry: Column, following: Column) -> Column:
+        same = (entry["anchor"] == following["anchor"]) & ~entry["other"] & following["other"]
+        return F.when(same, F.struct((-entry["at"]).alias("word"), following["at"].alias("other")))
+
+    both = F.sort_array(F.concat(placed(left, False), placed(right, True)))
+    return F.sort_array(F.array_compact(_let(both, lambda b: F.transform(b, lambda entry, i: pair(entry, F.get(b, i + 1))))))
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Adds ``next_<column>``: the value in the row that follows in order of the whole-number
     column ``key``; the last row is followed by the first.
@@ -100,19 +106,20 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint, how like it stays when its second half is replaced by the
-    beginning of the next document, and how like it is to that document."""
+    beginning of the next document, how like it is to that document, and where the two match."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(docs.withColumn("sketch", sketch(F.col("text"))), "doc_id", ["text", "sketch"])
+    paired = with_next(docs.withColumn("fingerprint", anchors(F.col("text"))), "doc_id", ["text", "fingerprint"])
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = paired.withColumn("edited", F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half)))
-    edited = edited.select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "sketch", "next_sketch", sketch(F.col("edited")).alias("edited_sketch"))
+    edited = edited.select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint", anchors(F.col("edited")).alias("edited_fingerprint"))
     return edited.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        sketch_text(F.col("sketch")).alias("fingerprint"),
-        sketch_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        "fingerprint",
+        "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        matches(F.col("fingerprint"), F.col("next_fingerprint")).alias("next_matches"),
     )
