@@ -32,7 +32,10 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of readers' comments, which may well be longer than the article.
+COMMENTS = re.compile(r"(?:comments?|disqus|respond)(?:$|[_-])")
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKENS = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
@@ -55,13 +58,20 @@ _EXAMPLES = np.array([
     [90, 0.05, 45, 0.00, 70, 0.02, 0, 0, 1], [120, 0.10, 90, 0.00, 14, 0.10, 0, 0, 1], [35, 0.30, 60, 0.00, 50, 0.10, 0, 0, 1],
     [20, 0.40, 75, 0.00, 40, 0.00, 0, 0, 1], [6, 0.00, 1, 1.00, 60, 0.00, 0, 0, 1], [15, 0.00, 0, 0.00, 0, 0.00, 0, 0, 1],
 ])
+#: The same for linked headings: those of an article's parts, and those in lists of other pages.
+_LINKED_HEADINGS = np.array([
+    [5, 1.00, 50, 0.00, 60, 0.00, 0, 0, 1], [3, 1.00, 80, 0.02, 30, 0.00, 0, 0, 1], [8, 0.90, 12, 0.00, 45, 0.00, 0, 0, 1],
+    [1, 1.00, 9, 0.00, 12, 0.00, 0, 0, 1], [6, 1.00, 1, 1.00, 40, 0.00, 0, 0, 1], [2, 1.00, 0, 0.00, 8, 0.00, 0, 0, 1],
+    [5, 1.00, 6, 1.00, 5, 1.00, 0, 0, 0], [6, 1.00, 70, 0.00, 4, 1.00, 0, 0, 0], [9, 1.00, 2, 1.00, 7, 0.90, 0, 0, 0],
+])
 
 
 def labelled_blocks() -> np.ndarray:
-    """The examples, and each article text among them again where it would not be one: in page
-    furniture, and outside the article element."""
-    article = _EXAMPLES[_EXAMPLES[:, -1] == 1]
-    return np.concatenate([_EXAMPLES, article + [0, 0, 0, 0, 0, 0, 1, 0, -1], article + [0, 0, 0, 0, 0, 0, 0, 1, -1]])
+    """The examples, with 1 for a linked heading before the label, and each article text among
+    them again where it would not be one: in page furniture, and outside the article element."""
+    rows = np.concatenate([np.insert(_EXAMPLES, 8, 0, axis=1), np.insert(_LINKED_HEADINGS, 8, 1, axis=1)])
+    article = rows[rows[:, -1] == 1]
+    return np.concatenate([rows, article + [0, 0, 0, 0, 0, 0, 1, 0, 0, -1], article + [0, 0, 0, 0, 0, 0, 0, 1, 0, -1]])
 
 
 @dataclass
@@ -71,6 +81,7 @@ class Block:
     linked: float
     furniture: bool
     in_article: bool
+    linked_heading: bool
 
 
 def grow_tree(rows: np.ndarray) -> tuple | bool:
@@ -93,12 +104,33 @@ def grow_tree(rows: np.ndarray) -> tuple | bool:
     return feature, limit, grow_tree(rows[low]), grow_tree(rows[~low])
 
 
+def _mark_furniture(blocks: list[Block], marks: list[tuple[str, ...]], ranks: list[int]) -> None:
+    """Set ``furniture`` of the blocks. ``marks`` are the names that call a block furniture; an empty
+    one always holds. A name that most of the page's own text bears, as a layout's wrapper does, says
+    nothing. That text is in the elements of the highest rank, without its links."""
+    held = Counter()
+    total = 0.0
+    top = max((rank for names, rank in zip(marks, ranks) if "" not in names), default=0)
+    for block, names, rank in zip(blocks, marks, ranks):
+        if rank == top and "" not in names:
+            unlinked = block.words * (1 - block.linked)
+            total += unlinked
+            for name in set(names):
+                held[name] += unlinked
+    telling = {name for names in marks for name in names if not name or 2 * held[name] <= total}
+    for block, names in zip(blocks, marks):
+        block.furniture = not telling.isdisjoint(names)
+
+
 def text_blocks(page: str) -> tuple[list[Block], bool]:
     """The page's blocks in order, and whether it has an article element."""
     blocks: list[Block] = []
     pieces: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, bool]] = []
+    open_elements: list[tuple[str, int]] = []
+    open_marks: list[str] = []
+    marks: list[tuple[str, ...]] = []
+    ranks: list[int] = []
     depth = Counter()
     has_article = False
     at = 0
@@ -108,10 +140,19 @@ def text_blocks(page: str) -> tuple[list[Block], bool]:
         if text:
             words = text.count(" ") + 1
             links = len(unescape("".join(linked)).split())
-            blocks.append(Block(text, words, min(links / words, 1.0), depth["furniture"] > 0, depth["article"] + depth["main"] > 0))
+            blocks.append(Block(text, words, min(links / words, 1.0), False, depth["article"] + depth["main"] > 0, 2 * links > words and any(depth[h] for h in HEADINGS)))
+            marks.append(tuple(open_marks))
+            ranks.append(2 if depth["article"] else int(depth["main"] > 0))
         pieces.clear()
         linked.clear()
 
+    def close_element(name: str) -> None:
+        last = ""
+        while last != name:
+            last, named = open_elements.pop()
+            depth[last] -= 1
+            del open_marks[len(open_marks) - named :]
+
     def add(text: str) -> None:
         pieces.append(text)
         if depth["a"]:
@@ -132,33 +173,37 @@ def text_blocks(page: str) -> tuple[list[Block], bool]:
         if name in VOID:
             continue
         if not token[2]:
-            named = token[4] and _NAMED.findall(token[4])
-            in_article = depth["article"] + depth["main"] > 0
-            furniture = name in FURNITURE or (name == "header" and not in_article)
-            furniture = furniture or bool(named and name not in ARTICLE and name not in ("html", "body") and any(FURNITURE_NAMES.search(x.strip("\"'")) for x in named))
-            open_elements.append((name, furniture))
+            if depth["head"]:
+                # Its end tag may be missing; what may stand in a head never gets here.
+                close_element("head")
+            names = []
+            if name in FURNITURE and name != "form" or (name == "header" and not depth["article"] + depth["main"]):
+                names.append("")
+            elif name == "form":
+                names.append("<form>")
+            if token[4] and name not in ARTICLE and name not in ("html", "body"):
+                for value in _NAMED.findall(token[4]):
+                    if FURNITURE_NAMES.search(value.strip("\"'")):
+                        names += ["" if COMMENTS.match(x) else x for x in value.strip("\"'").lower().split() if FURNITURE_NAMES.search(x)]
+            open_elements.append((name, len(names)))
+            open_marks += names
             depth[name] += 1
-            depth["furniture"] += furniture
             has_article |= name in ARTICLE
         elif depth[name]:
-            while True:
-                last, furniture = open_elements.pop()
-                depth[last] -= 1
-                depth["furniture"] -= furniture
-                if last == name:
-                    break
+            close_element(name)
     add(page[at:])
     close_block()
+    _mark_furniture(blocks, marks, ranks)
     return blocks, has_article
 
 
 def main_text(page: str, tree: tuple | bool) -> str:
     """The blocks that the tree takes for article text, in page order, one a line."""
     blocks, has_article = text_blocks(page)
-    edge = Block("", 0, 0.0, False, False)
+    edge = Block("", 0, 0.0, False, False, False)
     kept = []
     for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        row = (block.words, block.linked, before.words, before.linked, after.words, after.linked, block.furniture, has_article and not block.in_article)
+        row = (block.words, block.linked, before.words, before.linked, after.words, after.linked, block.furniture, has_article and not block.in_article, block.linked_heading)
         node = tree
         while isinstance(node, tuple):
             node = node[2] if row[node[0]] <= node[1] else node[3]
