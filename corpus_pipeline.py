@@ -26,9 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of each group whose SimHash fingerprints link."""
+    """The document of smallest id of each group whose SimHash fingerprints link. An id names one
+    document, so repeated rows of it are kept once; rows without an id all stay."""
     copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "unnamed"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
