@@ -44,6 +44,12 @@ def anchors(text: Column, run: int = RUN_WORDS) -> Column:
     return F.when(F.coalesce(F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     ")), F.lit("")) == "", F.array().cast("array<int>")).otherwise(_let(hashed, chosen))
 
 
+def written(fingerprint: Column) -> Column:
+    """A fingerprint as text: one comma-separated field for each word, empty where no anchor
+    begins, so that splitting it at the commas gives places and anchors back."""
+    return F.array_join(fingerprint.cast("array<string>"), ",", "")
+
+
 def likeness(left: Column, right: Column) -> Column:
     """Share of different anchors in common, from 0 to 1: twice the common ones over the sum of
     both documents' anchors. Two documents without anchors are alike."""
@@ -117,8 +123,8 @@ def fingerprints_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_chars",
         "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
+        written(F.col("fingerprint")).alias("fingerprint"),
+        written(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
         matches(F.col("fingerprint"), F.col("next_fingerprint")).alias("next_matches"),

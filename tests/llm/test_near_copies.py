@@ -7,7 +7,7 @@ import xxhash
 
 from contrail.llm.decontamination import find_contamination, is_contaminated
 from contrail.llm.simhash_dedup import CELL, close_pairs, fingerprint_links, near_duplicate_groups
-from contrail.llm.syncmers import likeness, sketch, with_next
+from contrail.llm.syncmers import anchors, likeness, with_next
 from contrail.operators.graph import connected_components
 from pyspark.sql import functions as F
 
@@ -94,7 +94,7 @@ def test_fingerprints_follow_content(spark):
     words = invented_words(6, 400)
     rows = [(1, " ".join(words), " ".join(words[:200] + invented_words(7, 200))), (2, " ".join(words), " \n".join(words)), (3, "a b", "a c"), (4, "", " "), (5, "", "a")]
     frame = spark.createDataFrame(rows, "id long, a string, b string")
-    got = {r.id: r.near for r in frame.select("id", likeness(sketch(F.col("a")), sketch(F.col("b"))).alias("near")).collect()}
+    got = {r.id: r.near for r in frame.select("id", likeness(anchors(F.col("a")), anchors(F.col("b"))).alias("near")).collect()}
     assert 0.3 < got.pop(1) < 0.7
     assert got == {2: 1.0, 3: 0.0, 4: 1.0, 5: 0.0}
 

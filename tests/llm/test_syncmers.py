@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from contrail.llm.syncmers import anchors, likeness, matches
+from contrail.llm.syncmers import anchors, likeness, matches, written
 
 
 def test_shared_passage_of_long_texts_is_placed(spark):
@@ -11,9 +11,10 @@ def test_shared_passage_of_long_texts_is_placed(spark):
     left, right, shared = ([f"w{n}" for n in random.integers(0, 10**9, size)] for size in (6000, 5000, 200))
     texts = [(" ".join(left[:4000] + shared + left[4000:]), " ".join(right[:1000] + shared + right[1000:]))]
     placed = spark.createDataFrame(texts, "a string, b string").select(anchors(F.col("a")).alias("a"), anchors(F.col("b")).alias("b"))
-    row = placed.select("a", "b", matches(F.col("a"), F.col("b")).alias("both"), likeness(F.col("a"), F.col("b")).alias("near")).first()
+    row = placed.select("a", "b", written(F.col("a")).alias("text"), matches(F.col("a"), F.col("b")).alias("both"), likeness(F.col("a"), F.col("b")).alias("near")).first()
     assert len(row.both) > 60 and all(m.word - 4000 == m.other - 1000 for m in row.both)
     assert row.both[0].word < 4010 and row.both[-1].word > 4180
+    assert [int(x) if x else None for x in row.text.split(",")] == row.a
     known = [{x for x in side if x is not None} for side in (row.a, row.b)]
     assert row.near == 2 * len(known[0] & known[1]) / (len(known[0]) + len(known[1])) > 0
 
