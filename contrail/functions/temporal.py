@@ -27,18 +27,29 @@ def clock_minutes(hhmm: Column | str) -> Column:
     return F.when(valid_clock(c), F.floor(c / 100) * 60 + F.pmod(c, F.lit(100))).cast("int")
 
 
+def possible_year(year: Column | str) -> Column:
+    """``year`` if it has up to four digits, else NULL: a mistyped one can overflow a timestamp."""
+    y = _col(year)
+    return F.when(y.between(1, 9999), y)
+
+
 def timestamp_from_parts(year, month, day, hhmm) -> Column:
     """``TIMESTAMP_NTZ`` from date parts and an ``HHmm`` clock; NULL when not a real instant."""
     clock = _col(hhmm)
     return F.when(
         valid_clock(clock),
         F.try_make_timestamp_ntz(
-            _col(year), _col(month), _col(day), F.floor(clock / 100).cast("int"),
+            possible_year(year), _col(month), _col(day), F.floor(clock / 100).cast("int"),
             F.pmod(clock, F.lit(100)), F.lit(0),
         ),
     )
 
 
+def date_from_parts(year, month, day) -> Column:
+    """The date of its three parts; NULL when there is no such day."""
+    return F.to_date(timestamp_from_parts(year, month, day, F.lit(0)))
+
+
 def clock_on_date(anchor: Column | str, hhmm: Column | str) -> Column:
     """The ``hhmm`` clock on the calendar date of ``anchor``.
 

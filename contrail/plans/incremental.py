@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from contrail import schemas
-from contrail.functions.temporal import month_key
+from contrail.functions.temporal import month_key, possible_year
 from contrail.operators.lookups import with_airline, with_destination, with_origin
 from contrail.plans.gold import daily_summary
 from contrail.plans.landing import NATURAL_KEY
@@ -57,6 +57,11 @@ def rewrite_partitions(fresh: DataFrame, touched: DataFrame, path: str) -> None:
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
+def _month_part() -> F.Column:
+    """``yyyyMM`` of a flight's date parts; those that make no such number share a part, NULL."""
+    return F.when(F.col("MONTH").between(1, 12), possible_year("YEAR") * 100 + F.col("MONTH")).cast("int")
+
+
 def _of_parts(rows: DataFrame, touched: DataFrame) -> DataFrame:
     part = touched.columns[0]
     return rows.join(touched.withColumnRenamed(part, "_touched"), F.col(part).eqNullSafe(F.col("_touched")), "left_semi")
@@ -103,7 +108,7 @@ def upsert_flights_silver(
     """
     month = StructField("_part", IntegerType())
     new = parse_flights(lines, keep=tuple(ORDER_COLUMNS)).dropna(subset=NATURAL_KEY)
-    new = new.withColumn("_part", (F.col("YEAR") * 100 + F.col("MONTH")).cast("int"))
+    new = new.withColumn("_part", _month_part())
     touched = new.select("_part").distinct()
     known = _of_parts(stored_rows(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
     rewrite_partitions(newest_versions(known.unionByName(new)), touched, f"{target}/versions")
@@ -128,7 +133,7 @@ def publish_landed_files(
     """
     new = parse_flights(lines, keep=tuple(ORDER_COLUMNS)).dropna(subset=NATURAL_KEY)
     new = new.join(_withdrawn_files(spark, target), "file_name", "left_anti")
-    new = new.withColumn("_part", (F.col("YEAR") * 100 + F.col("MONTH")).cast("int"))
+    new = new.withColumn("_part", _month_part())
     files = flight_lines(lines).select("file_name").distinct()
     checkpoint_root(spark)
     touched = new.select("_part").distinct().checkpoint()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.functions.measures import on_time_count, rounded_mean, rounded_ratio
+from contrail.functions.temporal import date_from_parts
 from contrail.sources.landing import (
     AIRLINES_FILE,
     AIRPORTS_FILE,
@@ -110,7 +111,7 @@ def infer_csv_schema(lines: DataFrame) -> DataFrame:
 def late_file_report(lines: DataFrame, limit_days: int = LATE_FILE_LIMIT_DAYS) -> DataFrame:
     """How many days after its last flight each flights file landed."""
     rows = parse_flights(lines, keep=("file_name", "landed_at"))
-    flight_date = F.to_date(F.try_make_timestamp_ntz("YEAR", "MONTH", "DAY", F.lit(0), F.lit(0), F.lit(0)))
+    flight_date = date_from_parts("YEAR", "MONTH", "DAY")
     dated = rows.withColumn("_d", flight_date).where(F.col("_d").isNotNull())
     per_file = dated.groupBy("file_name").agg(
         F.min("_d").alias("FIRST_FLIGHT_DATE"),

@@ -5,7 +5,8 @@ import datetime as dt
 from contrail import schemas
 from contrail.plans.gold import daily_summary
 from contrail.plans.incremental import month_partition_rebuild, publish_landed_files, upsert_flights_silver, withdraw_landed_files
-from contrail.plans.landing import correction_restatement
+from contrail.plans.landing import correction_restatement, late_file_report
+from contrail.plans.pipeline import fresh_layout, full_refresh
 from contrail.plans.silver import airports_silver, flights_silver
 from contrail.session import scratch_path
 from contrail.sources.landing import parse_flights, read_landed_files
@@ -104,3 +105,19 @@ def test_restatement_compares_first_and_newest(spark):
     }
     # Two of three flights were on time at first, with delays of 10 and 15 minutes; then one.
     assert [tuple(r) for r in correction_restatement(landed(spark, files)).collect()] == [(2015, 1, 2, "AA", 3, 1, 0.6667, 0.3333, 12.5, 18.0)]
+
+
+def test_a_mistyped_year_stops_no_job(spark):
+    target, parts = scratch_path(spark, "test-years"), dimensions(spark)
+    lines = landed(spark, {"a": (3, [flight(), *(flight(YEAR=y, FLIGHT_NUMBER=n) for n, y in enumerate((20150101, 2**31 - 1, 0, -5), 20))])})
+    for job, name in ((month_partition_rebuild, "months"), (upsert_flights_silver, "upsert")):
+        rows = job(spark, lines, *parts, f"{target}/{name}").collect()
+        assert sorted((r.FLIGHT_NUMBER, r.SCHEDULED_DEPARTURE_TS is None) for r in rows) == [(7, False), *((n, True) for n in range(20, 24))]
+    publish_landed_files(spark, lines, *parts, f"{target}/published")
+    files = spark.createDataFrame([("raw/flights/a.csv",)], "file_name string")
+    assert withdraw_landed_files(spark, files, *parts, f"{target}/published").count() == 0
+    assert [(r.LAST_FLIGHT_DATE, r.LATE_DAYS, r.ROWS) for r in late_file_report(lines).collect()] == [(dt.date(2015, 1, 2), 60, 1)]
+    carriers = [("raw/airlines.csv", dt.datetime(2015, 3, 3), n, text) for n, text in enumerate(["IATA_CODE,AIRLINE", "AA,Alpha"], 1)]
+    airports = [("raw/airports.csv", dt.datetime(2015, 3, 3), n, text) for n, text in enumerate([",".join(schemas.AIRPORTS.fieldNames()), "AAA,A,c,s,n,1.0,2.0"], 1)]
+    counts = full_refresh(spark, lines.unionByName(spark.createDataFrame(carriers + airports, lines.schema)), fresh_layout(spark))
+    assert {r.TABLE_NAME.lower(): r.ROW_COUNT for r in counts.collect()}["flights_silver"] == 5
