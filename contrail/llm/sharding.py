@@ -72,7 +72,8 @@ def propagate(linked: DataFrame, shards: int, quota: np.ndarray) -> DataFrame:
     while rounds < ROUNDS and held.sum():
         rounds += 1
         links = state.select("row", "shard", F.explode("hubs").alias("hub"))
-        votes = links.groupBy("hub").agg(*(F.count_if(F.col("shard") == s).alias(f"in_{s}") for s in range(shards)))
+        # Stored, so that a join may split a hub that very many rows share.
+        votes = links.groupBy("hub").agg(*(F.count_if(F.col("shard") == s).alias(f"in_{s}") for s in range(shards))).checkpoint()
         # Neighbours agree on a shard if it has most of them; of equal ones, on the same by chance.
         answers = links.join(votes, "hub").groupBy("row").agg(
             F.first("shard").alias("shard"),
@@ -122,7 +123,7 @@ def balanced_shards(docs: DataFrame, hubs: Column, shards: int = SHARDS) -> Data
     count = keys.count()
     quota = np.array([count // shards + (s < count % shards) for s in range(shards)], np.int64)
     links = keys.select("row", F.explode("hubs").alias("hub"))
-    shared = links.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hub")
+    shared = links.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hub").checkpoint()
     linked = links.join(shared, "hub").groupBy("row").agg(F.collect_set("hub").alias("hubs"))
     placed = propagate(linked, shards, quota).checkpoint()
     # What a shard holds beyond its quota goes back, from the largest groups first, to fill room with the unlinked rows.
