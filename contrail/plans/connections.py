@@ -21,6 +21,15 @@ def _minute(ts: str) -> Column:
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * MINUTES_A_DAY + F.hour(ts) * 60 + F.minute(ts)
 
 
+def scheduled_flights(flights: DataFrame) -> DataFrame:
+    """Distinct flights that were not cancelled, with the minutes since 1970 at which they leave and
+    arrive by schedule. An arrival before the departure is on the next day."""
+    flown = cleaned_flights(flights.where(not_flag("CANCELLED")).distinct())
+    flown = flown.where(F.col("SCHEDULED_DEPARTURE_TS").isNotNull() & F.col("SCHEDULED_ARRIVAL_TS").isNotNull())
+    leaves, arrives = _minute("SCHEDULED_DEPARTURE_TS"), _minute("SCHEDULED_ARRIVAL_TS")
+    return flown.withColumns({"leaves": leaves, "arrives": F.when(arrives < leaves, arrives + MINUTES_A_DAY).otherwise(arrives)})
+
+
 def missed_connections(flights: DataFrame, shortest: int = SHORTEST_CONNECTION_MIN, longest: int = LONGEST_CONNECTION_MIN) -> DataFrame:
     """Per airport and month of the onward flight: connections, and those that delays broke.
 
@@ -32,18 +41,15 @@ def missed_connections(flights: DataFrame, shortest: int = SHORTEST_CONNECTION_M
     so the work at an airport is bounded by the minutes of a day, not by its traffic. Pairs
     back to the origin and pairs of one aircraft are counted in the same way and taken off.
     """
-    flown = cleaned_flights(flights.where(not_flag("CANCELLED")).distinct())
-    flown = flown.where(F.col("SCHEDULED_DEPARTURE_TS").isNotNull() & F.col("SCHEDULED_ARRIVAL_TS").isNotNull())
-    leaves, arrives = _minute("SCHEDULED_DEPARTURE_TS"), _minute("SCHEDULED_ARRIVAL_TS")
-    arrives = F.when(arrives < leaves, arrives + MINUTES_A_DAY).otherwise(arrives)
+    flown = scheduled_flights(flights)
     width = longest - shortest + 1
     inbound = flown.where(F.col("ARRIVAL_DELAY").isNotNull()).select(
         F.col("DESTINATION_AIRPORT").alias("AIRPORT"), F.col("ORIGIN_AIRPORT").alias("other"), "TAIL_NUMBER",
-        arrives.alias("arrives"), (arrives + F.col("ARRIVAL_DELAY")).alias("arrived"),
+        "arrives", (F.col("arrives") + F.col("ARRIVAL_DELAY")).alias("arrived"),
     )
     outbound = flown.where(F.col("DEPARTURE_DELAY").isNotNull()).select(
         F.col("ORIGIN_AIRPORT").alias("AIRPORT"), F.col("DESTINATION_AIRPORT").alias("other"), "TAIL_NUMBER",
-        month_key("SCHEDULED_DEPARTURE_TS").alias("YEAR_MONTH"), leaves.alias("leaves"), (leaves + F.col("DEPARTURE_DELAY")).alias("left"),
+        month_key("SCHEDULED_DEPARTURE_TS").alias("YEAR_MONTH"), "leaves", (F.col("leaves") + F.col("DEPARTURE_DELAY")).alias("left"),
     )
 
     def counted(same: list[str], sign: int) -> DataFrame:

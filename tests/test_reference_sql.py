@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from contrail.plans import bronze_checks, fleet, gold, reports, silver
+from contrail.plans import aircraft, bronze_checks, fleet, gold, reports, silver
 
 CASES = [
     (silver.flights_silver_query, silver.FLIGHTS_SILVER_SQL),
@@ -22,6 +22,9 @@ CASES = [
     (fleet.rotation_continuity_check_query, fleet.ROTATION_CONTINUITY_CHECK_SQL),
     (bronze_checks.unknown_carrier_codes_query, bronze_checks.UNKNOWN_CARRIER_CODES_SQL),
     (bronze_checks.dedupe_bronze_flights_query, bronze_checks.DEDUPE_BRONZE_FLIGHTS_SQL),
+    (aircraft.diverted_flight_recovery_query, aircraft.DIVERTED_FLIGHT_RECOVERY_SQL),
+    (aircraft.aircraft_carrier_history_query, aircraft.AIRCRAFT_CARRIER_HISTORY_SQL),
+    (aircraft.time_to_next_disruption_query, aircraft.TIME_TO_NEXT_DISRUPTION_SQL),
 ]
 
 
