@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.cleaning import role_projection
+from contrail.operators.cleaning import rename_columns, role_projection
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -47,7 +47,7 @@ AIRPORT_ROLE_ATTRIBUTES = {"CITY": "CITY", "STATE": "STATE", "LATITUDE": "LAT",
 
 def with_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Adds ``AIRLINE_NAME`` by carrier code."""
-    names = airlines.select("IATA_CODE", F.col("AIRLINE").alias("AIRLINE_NAME"))
+    names = rename_columns(airlines.select("IATA_CODE", "AIRLINE"), {"AIRLINE": "AIRLINE_NAME"})
     return lookup(flights, names, "AIRLINE", "IATA_CODE")
 
 

@@ -29,13 +29,8 @@ def time_bounds(df: DataFrame, column: str, start: str = "start_date", end: str
 def group_totals(
     df: DataFrame,
     keys: Iterable[Column | str],
-    sums: Mapping[str, Column],
-    extra: Iterable[Column] = (),
+    measures: Mapping[str, Column],
     count_name: str = "TOTAL_FLIGHTS",
 ) -> DataFrame:
-    """Row count and sums per group (an all-NULL sum is NULL), plus extra aggregates."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name),
-        *[expr.alias(name) for name, expr in sums.items()],
-        *extra,
-    )
+    """Row count and named aggregates of every group; a sum of NULLs only is NULL."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), *[expr.alias(name) for name, expr in measures.items()])

@@ -14,7 +14,7 @@ from contrail import schemas
 from contrail.functions.labels import distance_band, dominant_cause
 from contrail.functions.measures import on_time_count, rate, rounded_mean
 from contrail.functions.temporal import calendar_attributes, date_key, date_spine, month_key
-from contrail.operators.quality import time_bounds
+from contrail.operators.quality import group_totals, time_bounds
 from contrail.plans.silver import airports_silver, silver_from_folder, with_silver
 from contrail.sources.tables import read_input
 
@@ -54,15 +54,15 @@ def daily_summary(silver: DataFrame) -> DataFrame:
         dominant_cause().alias("MAYOR_CAUSA_RETRASO"),
         "DISTANCE", "CANCELLED", "DIVERTED", "DEPARTURE_DELAY", "ARRIVAL_DELAY",
     ).withColumn("DATE_KEY", date_key("SCHEDULED_DATE"))
-    grouped = base.groupBy("DATE_KEY", "SCHEDULED_DATE", "AIRLINE", "MAYOR_CAUSA_RETRASO").agg(
-        F.count(F.lit(1)).alias("TOTAL_FLIGHTS"),
-        F.sum("DISTANCE").cast("double").alias("TOTAL_DISTANCE_MILES"),
-        F.sum("CANCELLED").cast("long").alias("TOTAL_CANCELLED"),
-        F.sum("DIVERTED").cast("long").alias("TOTAL_DIVERTED"),
-        rounded_mean("DEPARTURE_DELAY", 2).alias("AVG_DEPARTURE_DELAY_MIN"),
-        rounded_mean("ARRIVAL_DELAY", 2).alias("AVG_ARRIVAL_DELAY_MIN"),
-        on_time_count("ARRIVAL_DELAY").alias("FLIGHTS_ON_TIME_COUNT"),
-    )
+    sums = {
+        "TOTAL_DISTANCE_MILES": F.sum("DISTANCE").cast("double"),
+        "TOTAL_CANCELLED": F.sum("CANCELLED").cast("long"),
+        "TOTAL_DIVERTED": F.sum("DIVERTED").cast("long"),
+        "AVG_DEPARTURE_DELAY_MIN": rounded_mean("DEPARTURE_DELAY", 2),
+        "AVG_ARRIVAL_DELAY_MIN": rounded_mean("ARRIVAL_DELAY", 2),
+        "FLIGHTS_ON_TIME_COUNT": on_time_count("ARRIVAL_DELAY"),
+    }
+    grouped = group_totals(base, ["DATE_KEY", "SCHEDULED_DATE", "AIRLINE", "MAYOR_CAUSA_RETRASO"], sums)
     return grouped.withColumns(
         {
             "CANCELLATION_RATE": rate("TOTAL_CANCELLED", "TOTAL_FLIGHTS", 4),
@@ -81,13 +81,14 @@ def route_performance(silver: DataFrame) -> DataFrame:
         distance_band("DISTANCE").alias("TIPO_RUTA"),
         "AIR_TIME", "DEPARTURE_DELAY", "ARRIVAL_DELAY", "DISTANCE",
     )
-    return base.groupBy("YEAR_MONTH", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "TIPO_RUTA").agg(
-        F.count(F.lit(1)).alias("TOTAL_FLIGHTS_ROUTE"),
-        rounded_mean("AIR_TIME", 2).alias("AVG_AIR_TIME_MIN"),
-        rounded_mean("DEPARTURE_DELAY", 2).alias("AVG_DEPARTURE_DELAY_MIN"),
-        rounded_mean("ARRIVAL_DELAY", 2).alias("AVG_ARRIVAL_DELAY_MIN"),
-        rounded_mean("DISTANCE", 0).alias("AVG_DISTANCE_MILES"),
-    )
+    means = {
+        "AVG_AIR_TIME_MIN": rounded_mean("AIR_TIME", 2),
+        "AVG_DEPARTURE_DELAY_MIN": rounded_mean("DEPARTURE_DELAY", 2),
+        "AVG_ARRIVAL_DELAY_MIN": rounded_mean("ARRIVAL_DELAY", 2),
+        "AVG_DISTANCE_MILES": rounded_mean("DISTANCE", 0),
+    }
+    keys = ["YEAR_MONTH", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "TIPO_RUTA"]
+    return group_totals(base, keys, means, "TOTAL_FLIGHTS_ROUTE")
 
 
 def daily_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail import schemas
+from contrail.operators.cleaning import cast_columns
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,14 +55,21 @@ class Layout:
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Reads CSV files with a header line.
 
-    With a schema, columns are matched to the header by name (``enforceSchema=False``), so
-    a file with reordered columns still loads into the right fields; without one, types are
-    inferred, which costs an extra pass over the data.
+    With a schema, its columns are found by their name in the header, whatever their order and
+    case. Values that do not convert are NULL, and a missing column is an error. Files of one
+    call share the first one's header. Without a schema, types are inferred, which costs
+    an extra pass over the data.
     """
     reader = spark.read.option("header", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).option("enforceSchema", False).csv(path)
+    texts = reader.csv(path)
+    found = {name.strip().upper(): name for name in texts.columns}
+    missing = [f.name for f in schema.fields if f.name.upper() not in found]
+    if missing:
+        raise ValueError(f"the header of {path} lacks the columns {missing}")
+    named = texts.select(*[F.col(f"`{found[f.name.upper()]}`").alias(f.name) for f in schema.fields])
+    return cast_columns(named, {f.name: f.dataType.simpleString() for f in schema.fields})
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

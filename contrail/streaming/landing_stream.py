@@ -175,7 +175,3 @@ def read_hourly_departures(spark: SparkSession, layout: StreamLayout) -> DataFra
     return spark.read.parquet(layout.hourly).select(
         "ORIGIN_AIRPORT", "WINDOW_START", "DEPARTURES", "CANCELLED", "AVG_DEPARTURE_DELAY_MIN"
     )
-
-
-def read_quarantine(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.quarantine).drop("batch")

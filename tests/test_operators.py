@@ -4,10 +4,16 @@ import math
 import random
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
+from contrail import schemas
 from contrail.functions.measures import rounded_mean, rounded_ratio
 from contrail.operators.percentiles import nearest_rank_percentiles
+from contrail.operators.quality import duplicate_keys
+from contrail.plans.gold import airport_dimension
+from contrail.plans.silver import airport_null_counts, airports_silver
+from contrail.sources.tables import scan_csv
 
 
 def half_away(fr: Fraction, scale: int) -> float:
@@ -59,3 +65,31 @@ def test_greatest_skips_nulls_for_dominant_cause(spark):
     )
     got = [r.c for r in df.select(dominant_cause().alias("c")).collect()]
     assert got == ["Aerolínea (Propio)", "No Aplica / Sin Retraso Mayor", "Clima", "Seguridad"]
+
+
+AIRPORT_ROWS = [
+    ("AAA", "A Field", "A City", "AS", "USA", " 40.10", "-75"), ("AAA", None, "B City", "BS", None, "N/A", "1.5"),
+    ("UST", "U Field", None, "US", "USA", None, None), (None, None, "C City", "CS", "USA", "1", "2"), (None, "D", "D City", "DS", "USA", None, "2"),
+]
+
+
+def test_airport_checks_and_dimension(spark):
+    airports = spark.createDataFrame(AIRPORT_ROWS, schemas.AIRPORTS)
+    nulls = airport_null_counts(airports).first().asDict()
+    assert nulls == {"Nulos_IATA_CODE": 2, "Nulos_AIRPORT_NAME": 2, "Nulos_LATITUDE": 3, "Nulos_IATA": 2}
+    assert {tuple(r) for r in duplicate_keys(airports, ["IATA_CODE"]).collect()} == {("AAA", 2), (None, 2)}
+    dimension = airport_dimension(airports_silver(airports))
+    assert dimension.columns[0] == "AIRPORT_KEY" and "COUNTRY" not in dimension.columns
+    got = {(r.AIRPORT_KEY, r.CITY): (r.GEO_LAT, r.GEO_LONG) for r in dimension.collect()}
+    assert got == {
+        ("AAA", "A City"): (40.1, -75.0), ("AAA", "B City"): (None, 1.5), ("UST", None): (29.9555, -81.3372), (None, "C City"): (1.0, 2.0), (None, "D City"): (None, 2.0)
+    }
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("state,Iata_Code,EXTRA,CITY,COUNTRY,AIRPORT,LONGITUDE,LATITUDE\nAS,AAA,x,A City,USA,\"Field, A\",-75,40.10\n")
+    rows = scan_csv(spark, str(tmp_path / "a.csv"), schemas.AIRPORTS_SILVER)
+    assert [tuple(r) for r in rows.collect()] == [("AAA", "Field, A", "A City", "AS", "USA", 40.1, -75.0)]
+    assert rows.columns == schemas.AIRPORTS_SILVER.fieldNames()
+    with pytest.raises(ValueError, match="FLIGHT_NUMBER"):
+        scan_csv(spark, str(tmp_path / "a.csv"), schemas.FLIGHTS)
