@@ -26,18 +26,36 @@ RAW = "script|style|noscript|template|textarea|select|title|svg|iframe|object|ca
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold page furniture, and words that name it in a class, an id or a role.
+#: Elements that hold page furniture.
 FURNITURE = frozenset("nav footer aside form menu dialog button head".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words that name furniture in a class, an id or a role, and words that only say where or in what
+#: shape it stands. A name is one of furniture if it has a word of the first kind and no other words
+#: than these, so ``share-buttons`` is one, and ``share-price`` is not.
+FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login "
+    "masthead menu modal nav navbar navigation newsletter notice popup promo promos promotion related respond share sharing sidebar social "
+    "sponsor sponsored sponsors subscribe toolbar widget widgets".split()
+)
+PLACE_WORDS = frozenset(
+    "area articles bar block bottom box button buttons col column container content footer form global group header icon icons inner item items "
+    "left link links list main message middle mobile outer overlay page panel posts primary reader readers right row secondary section site slot "
+    "small stories text thread top unit user wrap wrapper".split()
 )
 #: Names of readers' comments, which may well be longer than the article.
-COMMENTS = re.compile(r"(?:comments?|disqus|respond)(?:$|[_-])")
+COMMENT_WORDS = frozenset("comment comments disqus respond".split())
+#: A sentence that asks readers to accept cookies, in the languages of the pages.
+COOKIE_NOTICE = re.compile(r"\bcookies?\b.*\b(?:accept\w*|agree|consent|akzeptier\w*|zustimm\w*|einverstanden|aceptar?|acepta[sn]?|acepto|accord|acceptez)\b|\b(?:use[sd]?|using|verwende[tn]?|nutz(?:en|t)|utilis(?:e|ons|ant)|utiliza(?:mos)?|usamos)\b.{0,30}\bcookies?\b", re.IGNORECASE | re.DOTALL)
+NOTICE_WORDS = 60
 ARTICLE = frozenset(["article", "main"])
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements for the lines of a text, unlike those of lists and tables.
+LINES = frozenset("h1 h2 h3 h4 h5 h6 p blockquote".split())
+#: Number of features that tell of a block's own words and links.
+TEXT_FEATURES = 2
 
-_TOKENS = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
+#: What stands in a tag after its name. Quotes count only after an equals sign, and a tag that is
+#: not closed ends where the next one begins, so that broken markup is read only once.
+_ATTRIBUTES = r"(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
+_TOKENS = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|$)|(?=<)|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*+)({_ATTRIBUTES})(?:>|(?=<)|$)", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 
 #: Labelled blocks: words, share of linked words, the same of the block before and after,
@@ -58,8 +76,15 @@ _EXAMPLES = np.array([
     [90, 0.05, 45, 0.00, 70, 0.02, 0, 0, 1], [120, 0.10, 90, 0.00, 14, 0.10, 0, 0, 1], [35, 0.30, 60, 0.00, 50, 0.10, 0, 0, 1],
     [20, 0.40, 75, 0.00, 40, 0.00, 0, 0, 1], [6, 0.00, 1, 1.00, 60, 0.00, 0, 0, 1], [15, 0.00, 0, 0.00, 0, 0.00, 0, 0, 1],
 ])
-#: The same for linked headings: those of an article's parts, and those in lists of other pages.
-_LINKED_HEADINGS = np.array([
+#: First and last lines of an article, beside the links around it.
+_EDGE_LINES = np.array([
+    [7, 0.00, 30, 0.00, 2, 1.00, 0, 0, 1], [3, 0.00, 60, 0.00, 1, 1.00, 0, 0, 1], [21, 0.00, 9, 0.00, 4, 1.00, 0, 0, 1],
+    [12, 0.10, 45, 0.05, 3, 1.00, 0, 0, 1], [7, 0.00, 0, 0.00, 2, 1.00, 0, 0, 1], [15, 0.00, 0, 0.00, 3, 1.00, 0, 0, 1],
+    [36, 0.00, 2, 1.00, 3, 1.00, 0, 0, 1], [25, 0.00, 1, 1.00, 2, 1.00, 0, 0, 1], [36, 0.00, 6, 1.00, 0, 0.00, 0, 0, 1], [40, 0.05, 4, 1.00, 7, 1.00, 0, 0, 1],
+    [3, 0.00, 2, 1.00, 4, 0.00, 0, 0, 1], [2, 0.00, 1, 1.00, 3, 0.00, 0, 0, 1], [6, 0.00, 4, 1.00, 6, 0.05, 0, 0, 1],
+])
+#: The same for headings and paragraphs that are links: those of an article, and those in lists of other pages.
+_LINKED_LINES = np.array([
     [5, 1.00, 50, 0.00, 60, 0.00, 0, 0, 1], [3, 1.00, 80, 0.02, 30, 0.00, 0, 0, 1], [8, 0.90, 12, 0.00, 45, 0.00, 0, 0, 1],
     [1, 1.00, 9, 0.00, 12, 0.00, 0, 0, 1], [6, 1.00, 1, 1.00, 40, 0.00, 0, 0, 1], [2, 1.00, 0, 0.00, 8, 0.00, 0, 0, 1],
     [5, 1.00, 6, 1.00, 5, 1.00, 0, 0, 0], [6, 1.00, 70, 0.00, 4, 1.00, 0, 0, 0], [9, 1.00, 2, 1.00, 7, 0.90, 0, 0, 0],
@@ -67,9 +92,9 @@ _LINKED_HEADINGS = np.array([
 
 
 def labelled_blocks() -> np.ndarray:
-    """The examples, with 1 for a linked heading before the label, and each article text among
+    """The examples, with 1 for a linked heading or paragraph before the label, and each article text among
     them again where it would not be one: in page furniture, and outside the article element."""
-    rows = np.concatenate([np.insert(_EXAMPLES, 8, 0, axis=1), np.insert(_LINKED_HEADINGS, 8, 1, axis=1)])
+    rows = np.concatenate([np.insert(np.concatenate([_EXAMPLES, _EDGE_LINES]), 8, 0, axis=1), np.insert(_LINKED_LINES, 8, 1, axis=1)])
     article = rows[rows[:, -1] == 1]
     return np.concatenate([rows, article + [0, 0, 0, 0, 0, 0, 1, 0, 0, -1], article + [0, 0, 0, 0, 0, 0, 0, 1, 0, -1]])
 
@@ -81,17 +106,30 @@ class Block:
     linked: float
     furniture: bool
     in_article: bool
-    linked_heading: bool
+    linked_line: bool
+
+
+def names_furniture(value: str) -> list[str]:
+    """The names of a class, id or role value that call an element page furniture; an empty one for
+    readers' comments."""
+    found = []
+    for name in value.split():
+        words = set(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name))
+        words = {w.lower() for w in words}
+        if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | PLACE_WORDS:
+            found.append("" if words & COMMENT_WORDS else name.lower())
+    return found
 
 
-def grow_tree(rows: np.ndarray) -> tuple | bool:
+def grow_tree(rows: np.ndarray, features: int = TEXT_FEATURES) -> tuple | bool:
     """A tree of (feature, limit, at most, above) with the least Gini impurity at each split;
-    a leaf says whether most of its rows are article text."""
+    a leaf says whether most of its rows are article text. The first split looks at the first
+    ``features`` only, which are those of its own words and links."""
     labels = rows[:, -1] == 1
     if labels.all() or not labels.any():
         return bool(labels.any())
     best = None
-    for feature in range(rows.shape[1] - 1):
+    for feature in range(features):
         values = np.unique(rows[:, feature])
         for limit in (values[1:] + values[:-1]) / 2:
             low = rows[:, feature] <= limit
@@ -101,7 +139,7 @@ def grow_tree(rows: np.ndarray) -> tuple | bool:
     if best is None:
         return bool(labels.mean() >= 0.5)
     _, feature, limit, low = best
-    return feature, limit, grow_tree(rows[low]), grow_tree(rows[~low])
+    return feature, limit, *(grow_tree(rows[part], rows.shape[1] - 1) for part in (low, ~low))
 
 
 def _mark_furniture(blocks: list[Block], marks: list[tuple[str, ...]], ranks: list[int]) -> None:
@@ -140,8 +178,9 @@ def text_blocks(page: str) -> tuple[list[Block], bool]:
         if text:
             words = text.count(" ") + 1
             links = len(unescape("".join(linked)).split())
-            blocks.append(Block(text, words, min(links / words, 1.0), False, depth["article"] + depth["main"] > 0, 2 * links > words and any(depth[h] for h in HEADINGS)))
-            marks.append(tuple(open_marks))
+            blocks.append(Block(text, words, min(links / words, 1.0), False, depth["article"] + depth["main"] > 0, 2 * links > words and any(depth[x] for x in LINES) and not depth["li"]))
+            notice = words <= NOTICE_WORDS and not depth["article"] and COOKIE_NOTICE.search(text)
+            marks.append((*open_marks, "") if notice else tuple(open_marks))
             ranks.append(2 if depth["article"] else int(depth["main"] > 0))
         pieces.clear()
         linked.clear()
@@ -183,8 +222,7 @@ def text_blocks(page: str) -> tuple[list[Block], bool]:
                 names.append("<form>")
             if token[4] and name not in ARTICLE and name not in ("html", "body"):
                 for value in _NAMED.findall(token[4]):
-                    if FURNITURE_NAMES.search(value.strip("\"'")):
-                        names += ["" if COMMENTS.match(x) else x for x in value.strip("\"'").lower().split() if FURNITURE_NAMES.search(x)]
+                    names += names_furniture(value.strip("\"'"))
             open_elements.append((name, len(names)))
             open_marks += names
             depth[name] += 1
@@ -203,7 +241,7 @@ def main_text(page: str, tree: tuple | bool) -> str:
     edge = Block("", 0, 0.0, False, False, False)
     kept = []
     for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        row = (block.words, block.linked, before.words, before.linked, after.words, after.linked, block.furniture, has_article and not block.in_article, block.linked_heading)
+        row = (block.words, block.linked, before.words, before.linked, after.words, after.linked, block.furniture, has_article and not block.in_article, block.linked_line)
         node = tree
         while isinstance(node, tuple):
             node = node[2] if row[node[0]] <= node[1] else node[3]

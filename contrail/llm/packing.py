@@ -8,16 +8,21 @@ the search starts at the first bin with room enough and moves on until one is co
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.simhash_dedup import near_duplicate_groups
 from contrail.sources.tables import read_input
 
 CAPACITY_WORDS = 2048
 PER_SOURCE = 2
+#: How much more of a source a bin may hold than if it were spread evenly.
+SOURCE_SLACK = 1.5
 SHARD_PIECES = 8192
 
 
@@ -65,7 +70,8 @@ def pack_documents(
     A document longer than a bin is cut into pieces that each fill one, and a rest. Rests and
     shorter documents are dealt by a hash into shards of about ``SHARD_PIECES``, so no shard
     grows with the corpus, and each shard packs its own bins. No bin holds two documents of one
-    ``cluster`` or more than ``per_source`` of one source.
+    ``cluster`` or more than ``per_source`` of one source; a source that has more than its bins
+    could then take may come half as often again as if it were spread evenly.
 
     A null length counts as zero, and an empty document takes no room but still has a bin. Null
     sources are one source; a null cluster conflicts with nothing. Repeated rows are packed as
@@ -85,7 +91,10 @@ def pack_documents(
         if cluster.null_count:
             missing = cluster.is_null().to_numpy(False)
             numbers = np.where(missing, numbers.max() + 1 + np.cumsum(missing), numbers)
-        bins, offsets = best_fit(table["length"].to_pylist(), sources, numbers.tolist(), capacity, per_source)
+        lengths = table["length"].to_pylist()
+        fewest = sum(lengths) / capacity + 1
+        limit = max(per_source, ceil(SOURCE_SLACK * max(Counter(sources).values()) / fewest))
+        bins, offsets = best_fit(lengths, sources, numbers.tolist(), capacity, limit)
         names = pa.array(np.array(bins, np.int64) * shards + table["shard"].to_numpy())
         return pa.table([table["id"], table["piece"], names, pa.array(offsets, pa.int64()), table["length"]], names=["id", "piece", "bin_id", "bin_offset", "length"])
 
@@ -94,10 +103,18 @@ def pack_documents(
     return packed.withColumnRenamed("id", id_col)
 
 
+def same_text(text_col: str = "text") -> Column:
+    """A cluster for each text; null and empty ones are in none, since they fill no room."""
+    return F.when(F.length(text_col) > 0, F.xxhash64(text_col))
+
+
 def word_count(text_col: str = "text") -> Column:
     return F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+"))
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and offset of every document; exact copies never share one."""
-    return pack_documents(read_input(spark, data_dir, "documents"), word_count(), F.xxhash64("text"))
+    """The training sequence and offset of every document; near copies never share one."""
+    docs = read_input(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    sized = docs.select("doc_id", "source", word_count().alias("words")).join(groups, "doc_id")
+    return pack_documents(sized, F.col("words"), F.when(F.col("words") > 0, F.col("component_id")))

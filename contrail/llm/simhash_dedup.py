@@ -176,7 +176,8 @@ def near_duplicate_groups(
     links = fingerprint_links(firsts.select("fingerprint"), most)
     groups = connected_components(firsts.select(F.col("fingerprint").alias("node")), links)
     named = groups.join(firsts, groups.node == firsts.fingerprint).select("fingerprint", "component", "first")
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that a join may split a component of very many fingerprints.
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id")).checkpoint()
     return prints.join(named.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )

@@ -29,7 +29,7 @@ from contrail.operators.lookups import checked_broadcast
 from contrail.session import scratch_path
 from contrail.sources.tables import read_input
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 #: How byte-level vocabularies of this kind cut a text before they join bytes.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -6,7 +6,7 @@ import pytest
 
 from contrail.llm.html_text import extract_text
 from contrail.llm.language_id import fit_languages, identify_language
-from contrail.llm.packing import best_fit, pack_documents, word_count
+from contrail.llm.packing import best_fit, pack_documents, packing_query, same_text, word_count
 from contrail.llm.quality import fit_quality, score_quality
 from contrail.llm.toxicity import fit_toxicity, marginals, score_toxicity
 from pyspark.sql import functions as F
@@ -92,6 +92,22 @@ def test_every_word_is_packed_once(spark):
     assert pack_documents(docs.limit(0), word_count(), F.xxhash64("text")).count() == 0
 
 
+def test_one_source_fills_its_sequences(spark):
+    rows = [(n, "s", "w " * 20) for n in range(400)] + [(400 + n, "s", None) for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    packed = pack_documents(docs, word_count(), same_text().bitwiseXOR(F.col("doc_id")), capacity=200).collect()
+    sequences = {r.bin_id for r in packed}
+    assert len(packed) == 700 and 400 * 20 / (200 * len(sequences)) > 0.9
+
+
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    base = [f"w{n}" for n in range(300)]
+    rows = [(n, "s", " ".join(base[: 300 - n % 2])) for n in range(6)] + [(6 + n, "t", f"other text {n} " * 9) for n in range(6)] + [(12, None, None)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = {r.doc_id: r.bin_id for r in packing_query(spark, str(tmp_path)).collect()}
+    assert len(packed) == 13 and len({packed[n] for n in range(6)}) == 6
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
