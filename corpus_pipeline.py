@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.decontamination import find_contamination, is_contaminated
-from contrail.llm.packing import pack_documents, word_count
+from contrail.llm.packing import pack_documents, same_text, word_count
 from contrail.llm.passage_dedup import drop_repeated_passages
 from contrail.llm.simhash_dedup import near_duplicate_groups
 from contrail.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
@@ -19,7 +19,7 @@ from contrail.sources.tables import read_input
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject, and rows without an id."""
     model = train_toxicity(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "labels"))
     toxic = score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti")
@@ -30,8 +30,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     document, so repeated rows of it are kept once; rows without an id all stay."""
     copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti")
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "unnamed"]).select(docs.columns)
+    once = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
+    return once.unionByName(kept.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +41,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a notable share of benchmark text."""
+    """Documents without a notable share of benchmark text, and rows without an id."""
     found = find_contamination(docs, read_input(spark, sf_dir, "benchmark"))
     return docs.join(found.where(is_contaminated()).select("doc_id"), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place in the training sequences of every document that is left."""
-    return pack_documents(docs, word_count(), F.xxhash64("text"))
+    return pack_documents(docs, word_count(), same_text())
 
 
 STAGES = [
