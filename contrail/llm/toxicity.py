@@ -58,7 +58,7 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     for n in PREFIX_BYTES:
         longer = end - start > n
         keys.append(hashes.of(start, np.where(longer, start + n, end)) ^ np.where(longer, LONGER, np.uint64(0)))
-    return (np.stack(keys, axis=1) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), start, end, first
+    return (np.stack(keys, axis=1) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), start, end, first
 
 
 def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +126,9 @@ def _word_tags(features: np.ndarray, text: np.ndarray, toxic: np.ndarray, langua
     """
     size = 1 << FEATURE_BITS
     follows = np.concatenate([[False], text[1:] == text[:-1]])
-    before = np.where(follows, np.roll(features[:, 0], 1), 0)
-    after = np.where(np.roll(follows, -1), np.roll(features[:, 0], -1), 0)
+    word = features[:, 0].astype(np.int64)
+    before = np.where(follows, np.roll(word, 1), 0)
+    after = np.where(np.roll(follows, -1), np.roll(word, -1), 0)
     context = (before * size + after) * 2 + toxic[text]
     tags = np.zeros(len(features), bool)
     for one in np.unique(language):
@@ -158,6 +159,10 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, language: np.ndarray | None
     first = np.concatenate([[0], np.cumsum(sizes)])
     text = np.repeat(np.arange(len(sizes)), sizes)
     tags = _word_tags(features, text, toxic, np.zeros(len(sizes), np.int64) if language is None else language)
+    # One column at a time, since all of them at once would take the driver several times the room.
+    columns = [np.ascontiguousarray(column) for column in features.T]
+    words = len(features)
+    del parts, features
     places, real = _chains(first)
     tag = tags[places] & real
     before, after = tag[:-1][real[1:]], tag[1:][real[1:]]
@@ -165,17 +170,17 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, language: np.ndarray | None
     model.pairs = np.log((seen_pairs + 1) / (seen_pairs + 1).sum(axis=1, keepdims=True))
     total_words, total_pairs = np.zeros_like(model.words), np.zeros((2, 2))
     for _ in range(rounds):
-        weight = model.words[features].sum(axis=1)
+        weight = sum(model.words[column] for column in columns)
         chance, pairs = marginals(weight[places], real, model.pairs)
-        error = np.zeros(len(features))
+        error = np.zeros(words)
         error[places[real]] = (tag - chance)[real]
-        slope = np.bincount(features.ravel(), weights=np.repeat(error, features.shape[1]), minlength=len(model.words)) - 0.01 * model.words
+        slope = sum(np.bincount(column, weights=error, minlength=len(model.words)) for column in columns) - 0.01 * model.words
         total_words += slope**2
         model.words += rate * slope / np.sqrt(total_words + 1e-8)
         slope = seen_pairs - pairs - 0.01 * model.pairs
         total_pairs += slope**2
         model.pairs += rate * slope / np.sqrt(total_pairs + 1e-8)
-    expected = np.log1p(_tagged(text, _word_chances(model, features, first), len(sizes)))
+    expected = np.log1p(_tagged(text, _word_chances(model, sum(model.words[column] for column in columns), first), len(sizes)))
     for _ in range(500):
         error = toxic - model.score(np.expm1(expected))
         share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
@@ -189,10 +194,10 @@ def _tagged(text: np.ndarray, chances: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(text, weights=np.where(chances > 0.5, chances, 0), minlength=texts)
 
 
-def _word_chances(model: ToxicityModel, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each word's chance of being toxic; a few thousand texts at a time, as chains are padded."""
-    chances = np.zeros(len(features))
-    weight = model.words[features].sum(axis=1)
+def _word_chances(model: ToxicityModel, weight: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each word's chance of being toxic, from the summed weights of its features; a few thousand
+    texts at a time, as chains are padded."""
+    chances = np.zeros(len(weight))
     for low in range(0, len(first) - 1, TEXTS_AT_ONCE):
         places, real = _chains(first[low : low + TEXTS_AT_ONCE + 1])
         if real.any():
@@ -213,7 +218,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for batch in batches:
             for low, high, data, offsets in slices(batch.column(1)):
                 features, start, end, first = word_features(data, offsets)
-                chances = _word_chances(model, features, first)
+                chances = _word_chances(model, model.words[features].sum(axis=1), first)
                 text = np.repeat(np.arange(high - low), np.diff(first))
                 score = model.score(_tagged(text, chances, high - low))
                 toxic = np.flatnonzero(chances > 0.5)
