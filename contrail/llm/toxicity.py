@@ -33,6 +33,7 @@ LEAST_RATIO = 10
 #: Words of one chain; the field has no memory across chains.
 CHAIN_WORDS = 64
 TEXTS_AT_ONCE = 2048
+CHAINS_AT_ONCE = 4096
 TOXIC_FROM = 0.7
 
 
@@ -171,9 +172,12 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, language: np.ndarray | None
     total_words, total_pairs = np.zeros_like(model.words), np.zeros((2, 2))
     for _ in range(rounds):
         weight = sum(model.words[column] for column in columns)
-        chance, pairs = marginals(weight[places], real, model.pairs)
-        error = np.zeros(words)
-        error[places[real]] = (tag - chance)[real]
+        error, pairs = np.zeros(words), np.zeros((2, 2))
+        for low in range(0, places.shape[1], CHAINS_AT_ONCE):
+            part = np.s_[:, low : low + CHAINS_AT_ONCE]
+            chance, seen = marginals(weight[places[part]], real[part], model.pairs)
+            error[places[part][real[part]]] = (tag[part] - chance)[real[part]]
+            pairs += seen
         slope = sum(np.bincount(column, weights=error, minlength=len(model.words)) for column in columns) - 0.01 * model.words
         total_words += slope**2
         model.words += rate * slope / np.sqrt(total_words + 1e-8)
