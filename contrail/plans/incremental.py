@@ -30,7 +30,7 @@ CORRECTIONS_PREFIX = "raw/flights/corrections/"
 FILE_FIELD = StructField("file_name", StringType())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +40,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stored_rows(spark: SparkSession, path: str, fields: list[StructField], part: StructField) -> DataFrame:
     """Rows stored under ``path``, in the declared columns; none if nothing was stored yet."""
     schema = StructType([*fields, StructField("_kept", BooleanType()), part])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop("_kept")
     return spark.read.schema(schema).parquet(path).where("_kept").drop("_kept")
 
@@ -62,7 +62,7 @@ def _month_part() -> F.Column:
     return F.when(F.col("MONTH").between(1, 12), possible_year("YEAR") * 100 + F.col("MONTH")).cast("int")
 
 
-def _of_parts(rows: DataFrame, touched: DataFrame) -> DataFrame:
+def of_parts(rows: DataFrame, touched: DataFrame) -> DataFrame:
     part = touched.columns[0]
     return rows.join(touched.withColumnRenamed(part, "_touched"), F.col(part).eqNullSafe(F.col("_touched")), "left_semi")
 
@@ -86,7 +86,7 @@ def month_partition_rebuild(
     fresh = silver_keeping(flights, airlines, airports_silver(airports), "file_name").withColumn("YEAR_MONTH", month_key(TS).cast("int"))
     touched = fresh.select("YEAR_MONTH").distinct()
     files = flight_lines(lines).select("file_name").distinct()
-    others = _of_parts(stored_rows(spark, target, fields, month), touched).join(files, "file_name", "left_anti")
+    others = of_parts(stored_rows(spark, target, fields, month), touched).join(files, "file_name", "left_anti")
     rewrite_partitions(fresh.unionByName(others), touched, target)
     return read_month_partitioned_silver(spark, target)
 
@@ -110,9 +110,9 @@ def upsert_flights_silver(
     new = parse_flights(lines, keep=tuple(ORDER_COLUMNS)).dropna(subset=NATURAL_KEY)
     new = new.withColumn("_part", _month_part())
     touched = new.select("_part").distinct()
-    known = _of_parts(stored_rows(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
+    known = of_parts(stored_rows(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
     rewrite_partitions(newest_versions(known.unionByName(new)), touched, f"{target}/versions")
-    versions = _of_parts(stored_rows(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
+    versions = of_parts(stored_rows(spark, f"{target}/versions", [*ORDER_FIELDS, *schemas.FLIGHTS.fields], month), touched)
     rebuilt = silver_keeping(versions, airlines, airports_silver(airports), "_part")
     rewrite_partitions(rebuilt, touched, f"{target}/silver")
     return stored_rows(spark, f"{target}/silver", schemas.FLIGHTS_SILVER.fields, month).drop("_part")
@@ -137,7 +137,7 @@ def publish_landed_files(
     files = flight_lines(lines).select("file_name").distinct()
     checkpoint_root(spark)
     touched = new.select("_part").distinct().checkpoint()
-    others = _of_parts(stored_rows(spark, f"{target}/history", HISTORY, PART), touched).join(files, "file_name", "left_anti")
+    others = of_parts(stored_rows(spark, f"{target}/history", HISTORY, PART), touched).join(files, "file_name", "left_anti")
     rewrite_partitions(new.unionByName(others), touched, f"{target}/history")
     return _publish_months(spark, touched, airlines, airports, target)
 
@@ -161,7 +161,7 @@ def withdraw_landed_files(
 
 def _withdrawn_files(spark: SparkSession, target: str) -> DataFrame:
     schema = StructType([FILE_FIELD])
-    if not _exists(spark, f"{target}/withdrawn"):
+    if not path_exists(spark, f"{target}/withdrawn"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{target}/withdrawn")
 
@@ -170,14 +170,14 @@ def _publish_months(
     spark: SparkSession, touched: DataFrame, airlines: DataFrame, airports: DataFrame, target: str
 ) -> DataFrame:
     """Rebuild silver and the daily report of the months ``touched`` from the history."""
-    history = _of_parts(stored_rows(spark, f"{target}/history", HISTORY, PART), touched)
+    history = of_parts(stored_rows(spark, f"{target}/history", HISTORY, PART), touched)
     remaining = history.join(_withdrawn_files(spark, target), "file_name", "left_anti")
     silver = silver_keeping(newest_versions(remaining), airlines, airports_silver(airports), "_part")
     rewrite_partitions(silver, touched, f"{target}/silver")
     silver = stored_rows(spark, f"{target}/silver", schemas.FLIGHTS_SILVER.fields, PART)
     # Flights of all months without a valid departure share the report's group without a date.
     undated = touched.limit(0).unionByName(spark.createDataFrame([(None,)], StructType([PART])))
-    dated = _of_parts(silver.where(F.col(TS).isNotNull()), touched)
+    dated = of_parts(silver.where(F.col(TS).isNotNull()), touched)
     report = daily_summary(dated.unionByName(silver.where(F.col(TS).isNull())))
     report = report.withColumn("_part", month_key("SCHEDULED_DATE"))
     rewrite_partitions(report, touched.unionByName(undated), f"{target}/daily_summary")

@@ -13,6 +13,8 @@ losing its row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -30,6 +32,9 @@ FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 INT_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Scheme and host before the path of a file address.
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
 LINE_FIELDS = ["file_name", "landed_at", "line_no", "line"]
 
 
@@ -37,26 +42,35 @@ def read_landed_files(spark: SparkSession, raw_root: str) -> DataFrame:
     """Landed lines of every file below ``raw_root``.
 
     ``landed_at`` is the file's modification time and ``file_name`` its path relative to
-    ``raw_root``'s parent, such as ``raw/flights/2015-01/f.csv``. Large files are read in
-    splits. Each split numbers its own lines, and the line counts of a file's earlier splits
-    are added, so no task sees a whole file. Empty lines count, also at the end.
+    ``raw_root``'s parent, such as ``raw/flights/2015-01/f.csv``.
     """
     root = raw_root.rstrip("/")
-    above = root.rsplit("/", 1)[0].split(":", 1)[-1].rstrip("/") + "/"
-    lines = (
-        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(root)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        )
-        .withColumn("_id", F.monotonically_increasing_id())
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(root)
+    return numbered_lines(located_lines(text), root.rsplit("/", 1)[0])
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """Lines read by the text source, batch or stream, with the file split that each comes from."""
+    return text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
+
+
+def numbered_lines(located: DataFrame, parent: str) -> DataFrame:
+    """Numbers ``located_lines`` within their files and names the files relative to ``parent``.
+
+    Large files are read in splits. Each split numbers its own lines, and the line counts of a
+    file's earlier splits are added, so no task sees a whole file. Empty lines count, also at the end.
+    """
+    above = re.sub(SCHEME, "", parent).rstrip("/") + "/"
+    lines = located.withColumn("_id", F.monotonically_increasing_id())
     blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
-    path = F.url_decode(F.replace(F.regexp_replace("_path", "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.regexp_replace("_path", SCHEME, ""), F.lit("+"), F.lit("%2B")))
     name = F.substring(path, F.instr(path, above) + len(above), F.length(path))
     return lines.join(blocks, ["_path", "_block"]).select(
         name.alias("file_name"),
@@ -66,18 +80,6 @@ def read_landed_files(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
-def lines_of_files(files: DataFrame, parent: str) -> DataFrame:
-    """Splits whole-file rows (``value``, ``_path``, ``landed_at``) into numbered lines. Only
-    the line feed that ends the last line is dropped, so empty lines keep their numbers."""
-    path = F.regexp_replace("_path", "^file:(//)?", "")
-    above = parent.replace("file:", "")
-    return files.select(
-        F.substring(path, F.instr(path, above) + len(above), F.length(path)).alias("file_name"),
-        "landed_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("_pos", "line"),
-    ).select("file_name", "landed_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
-
-
 def clean_line(line: Column | str = "line") -> Column:
     """The line without a trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line

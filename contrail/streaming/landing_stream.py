@@ -27,7 +27,7 @@ from contrail.functions.measures import rounded_mean
 from contrail.functions.temporal import date_key
 from contrail.plans.gold import daily_summary
 from contrail.plans.silver import airports_silver, flights_silver
-from contrail.sources.landing import lines_of_files, parse_flights, rejected_flight_lines
+from contrail.sources.landing import located_lines, numbered_lines, parse_flights, rejected_flight_lines
 
 TS = "SCHEDULED_DEPARTURE_TS"
 
@@ -64,20 +64,22 @@ ANY_AGE = "100000d"
 
 
 def landed_file_stream(spark: SparkSession, flights_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Whole landed files as they appear below ``flights_dir`` (one folder level deep),
-    oldest first, with their path and landing time."""
-    return (
+    """Lines of landed files as these appear below ``flights_dir`` (one folder level deep),
+    oldest first. A file arrives whole in one batch, read in as many splits as its size asks for;
+    ``numbered_lines`` numbers the lines of a batch."""
+    text = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", ANY_AGE)
         .load(f"{flights_dir.rstrip('/')}/*/")
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        )
     )
+    return located_lines(text)
+
+
+def landing_parent(flights_dir: str) -> str:
+    """The folder above ``raw``, to which names of landed files are relative."""
+    return flights_dir.rstrip("/").rsplit("/", 2)[0]
 
 
 def read_bronze(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -115,7 +117,7 @@ class LandedBatchProcessor:
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
-        lines = lines_of_files(files, self.parent)
+        lines = numbered_lines(files, self.parent)
         parse_flights(lines).write.mode("overwrite").parquet(f"{self.layout.bronze}/batch={batch_id}")
         rejected_flight_lines(lines).write.mode("overwrite").parquet(f"{self.layout.quarantine}/batch={batch_id}")
         if not (self.daily or self.hourly):
@@ -155,9 +157,7 @@ def run_landing_stream(
     folder above ``raw``. With ``available_now`` the stream processes every file present
     and stops, which suits scheduled runs; otherwise it keeps waiting for new files.
     """
-    raw_root = flights_dir.rstrip("/").rsplit("/", 1)[0]
-    parent = raw_root.rsplit("/", 1)[0] + "/"
-    processor = LandedBatchProcessor(layout, parent, airlines, airports, daily, hourly)
+    processor = LandedBatchProcessor(layout, landing_parent(flights_dir), airlines, airports, daily, hourly)
     writer = (
         landed_file_stream(spark, flights_dir, max_files_per_trigger)
         .writeStream.foreachBatch(processor)
