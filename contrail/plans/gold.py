@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.functions.labels import distance_band, dominant_cause
-from contrail.functions.measures import on_time_count, rate, rounded_mean
+from contrail.functions.measures import on_time_count, rate, rounded_mean, rounded_ratio
 from contrail.functions.temporal import calendar_attributes, date_key, date_spine, month_key
 from contrail.operators.quality import group_totals, time_bounds
 from contrail.plans.silver import airports_silver, silver_from_folder, with_silver
@@ -42,33 +42,51 @@ def airport_dimension(corrected_airports: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(silver: DataFrame) -> DataFrame:
-    """Daily report per carrier name and main delay cause.
+REPORT_KEYS = ["DATE_KEY", "SCHEDULED_DATE", "AIRLINE", "MAYOR_CAUSA_RETRASO"]
+TOTALLED = ["DISTANCE", "CANCELLED", "DIVERTED", "DEPARTURE_DELAY", "ARRIVAL_DELAY"]
 
-    Unknown carriers have a NULL name and merge into one group; a flight without a valid
-    scheduled departure falls in the NULL-date group.
-    """
+
+def daily_totals(silver: DataFrame, *by: str) -> DataFrame:
+    """Sums and counts behind the daily report, per further column in ``by``. They can be added up
+    over parts of the flights (``add_totals``) before ``report_of_totals`` turns them into the report."""
     base = silver.select(
         F.to_date("SCHEDULED_DEPARTURE_TS").alias("SCHEDULED_DATE"),
         F.col("AIRLINE_NAME").alias("AIRLINE"),
         dominant_cause().alias("MAYOR_CAUSA_RETRASO"),
-        "DISTANCE", "CANCELLED", "DIVERTED", "DEPARTURE_DELAY", "ARRIVAL_DELAY",
+        *TOTALLED, *by,
     ).withColumn("DATE_KEY", date_key("SCHEDULED_DATE"))
-    sums = {
-        "TOTAL_DISTANCE_MILES": F.sum("DISTANCE").cast("double"),
-        "TOTAL_CANCELLED": F.sum("CANCELLED").cast("long"),
-        "TOTAL_DIVERTED": F.sum("DIVERTED").cast("long"),
-        "AVG_DEPARTURE_DELAY_MIN": rounded_mean("DEPARTURE_DELAY", 2),
-        "AVG_ARRIVAL_DELAY_MIN": rounded_mean("ARRIVAL_DELAY", 2),
-        "FLIGHTS_ON_TIME_COUNT": on_time_count("ARRIVAL_DELAY"),
-    }
-    grouped = group_totals(base, ["DATE_KEY", "SCHEDULED_DATE", "AIRLINE", "MAYOR_CAUSA_RETRASO"], sums)
-    return grouped.withColumns(
+    sums = {f"{c}_SUM": F.sum(c).cast("long") for c in TOTALLED} | {f"{c}_COUNT": F.count(c) for c in TOTALLED}
+    return group_totals(base, [*REPORT_KEYS, *by], sums | {"FLIGHTS_ON_TIME_COUNT": on_time_count("ARRIVAL_DELAY")})
+
+
+def add_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """The sum of every column of ``totals`` but ``keys``, per group of these."""
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals.columns if c not in keys])
+
+
+def report_of_totals(totals: DataFrame, *by: str) -> DataFrame:
+    """The daily report of groups whose totals are complete. A total of no values is NULL."""
+    known = {c: F.when(F.col(f"{c}_COUNT") > 0, F.col(f"{c}_SUM")) for c in TOTALLED}
+    return totals.withColumns(
         {
-            "CANCELLATION_RATE": rate("TOTAL_CANCELLED", "TOTAL_FLIGHTS", 4),
+            "TOTAL_DISTANCE_MILES": known["DISTANCE"].cast("double"),
+            "TOTAL_CANCELLED": known["CANCELLED"],
+            "TOTAL_DIVERTED": known["DIVERTED"],
+            "AVG_DEPARTURE_DELAY_MIN": rounded_ratio("DEPARTURE_DELAY_SUM", "DEPARTURE_DELAY_COUNT", 2),
+            "AVG_ARRIVAL_DELAY_MIN": rounded_ratio("ARRIVAL_DELAY_SUM", "ARRIVAL_DELAY_COUNT", 2),
+            "CANCELLATION_RATE": rate(known["CANCELLED"], "TOTAL_FLIGHTS", 4),
             "ON_TIME_PERFORMANCE_RATE": rate("FLIGHTS_ON_TIME_COUNT", "TOTAL_FLIGHTS", 4),
         }
-    ).select(*schemas.DAILY_SUMMARY.fieldNames())
+    ).select(*by, *schemas.DAILY_SUMMARY.fieldNames())
+
+
+def daily_summary(silver: DataFrame) -> DataFrame:
+    """Daily report per carrier name and main delay cause.
+
+    Unknown carriers have a NULL name and merge into one group; a flight without a valid
+    scheduled departure falls in the NULL-date group.
+    """
+    return report_of_totals(daily_totals(silver))
 
 
 def route_performance(silver: DataFrame) -> DataFrame:

@@ -184,10 +184,10 @@ def _publish_months(
     return stored_rows(spark, f"{target}/daily_summary", schemas.DAILY_SUMMARY.fields, PART).drop("_part")
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """The last landed row of every flight by natural key."""
+def newest_versions(rows: DataFrame, *by: str) -> DataFrame:
+    """The last landed row of every flight by natural key, and by the further columns ``by``."""
     others = [c for c in rows.columns if c not in ORDER_COLUMNS]
-    latest = rows.groupBy(*NATURAL_KEY).agg(F.max(F.struct(*ORDER_COLUMNS, F.struct(*others).alias("_row"))).alias("_best"))
+    latest = rows.groupBy(*NATURAL_KEY, *by).agg(F.max(F.struct(*ORDER_COLUMNS, F.struct(*others).alias("_row"))).alias("_best"))
     return latest.select(*[F.col(f"_best.{c}").alias(c) for c in ORDER_COLUMNS], "_best._row.*")
 
 

@@ -8,8 +8,9 @@ committed file and a re-sent file under a new name is a new file). Each micro-ba
 2. writes its bronze rows and quarantined lines to a folder named by the batch id, with
    overwrite, so replaying a batch after a failure replaces its own output instead of
    duplicating it;
-3. recomputes only the report days and hourly windows the new rows touch, from all bronze
-   rows stored so far, and rewrites just those partitions (dynamic partition overwrite).
+3. stores the sums and counts of its own rows by day and by hour, adds up those of all batches
+   for the days it touches, and rewrites just these days of the reports (dynamic partition
+   overwrite). Flights of earlier batches are not read again.
 
 Late files are never dropped: a late file simply touches older days again.
 """
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail import schemas
-from contrail.functions.measures import rounded_mean
-from contrail.functions.temporal import date_key
-from contrail.plans.gold import daily_summary
+from contrail.functions.measures import rounded_ratio
+from contrail.plans.gold import REPORT_KEYS, add_totals, daily_totals, report_of_totals
 from contrail.plans.silver import airports_silver, flights_silver
 from contrail.sources.landing import located_lines, numbered_lines, parse_flights, rejected_flight_lines
 
@@ -87,18 +87,28 @@ def read_bronze(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.schema(schemas.FLIGHTS).parquet(layout.bronze).select(*schemas.FLIGHTS.fieldNames())
 
 
-def hourly_departures(silver: DataFrame) -> DataFrame:
-    """Departures, cancellations and mean departure delay per origin and scheduled hour."""
+HOUR_KEYS = ["ORIGIN_AIRPORT", "WINDOW_START"]
+
+
+def hourly_totals(silver: DataFrame) -> DataFrame:
+    """Sums and counts of departures per origin and scheduled hour; parts can be added up."""
     midnight = F.to_date(TS).cast("timestamp_ntz")
     hour = midnight + F.make_dt_interval(hours=F.hour(TS))  # no time zone takes part
     rows = silver.where(F.col(TS).isNotNull()).withColumn("WINDOW_START", hour)
-    return rows.groupBy("ORIGIN_AIRPORT", "WINDOW_START").agg(
+    return rows.groupBy(*HOUR_KEYS).agg(
         F.count(F.lit(1)).alias("DEPARTURES"),
         F.sum("CANCELLED").cast("long").alias("CANCELLED"),
-        rounded_mean("DEPARTURE_DELAY", 2).alias("AVG_DEPARTURE_DELAY_MIN"),
+        F.sum("DEPARTURE_DELAY").cast("long").alias("DELAY_SUM"),
+        F.count("DEPARTURE_DELAY").alias("DELAY_COUNT"),
     )
 
 
+def hourly_departures(totals: DataFrame) -> DataFrame:
+    """Departures, cancellations and mean departure delay of each origin and hour of ``hourly_totals``."""
+    mean = rounded_ratio("DELAY_SUM", "DELAY_COUNT", 2).alias("AVG_DEPARTURE_DELAY_MIN")
+    return add_totals(totals, HOUR_KEYS).select(*HOUR_KEYS, "DEPARTURES", "CANCELLED", mean)
+
+
 def _rewrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
@@ -122,23 +132,27 @@ class LandedBatchProcessor:
         rejected_flight_lines(lines).write.mode("overwrite").parquet(f"{self.layout.quarantine}/batch={batch_id}")
         if not (self.daily or self.hourly):
             return
-        corrected = airports_silver(self.airports)
         new_rows = flights_silver(
-            spark.read.parquet(f"{self.layout.bronze}/batch={batch_id}"), self.airlines, corrected
+            spark.read.parquet(f"{self.layout.bronze}/batch={batch_id}"), self.airlines, airports_silver(self.airports)
         )
-        all_rows = flights_silver(read_bronze(spark, self.layout), self.airlines, corrected)
         if self.daily:
-            touched = new_rows.select(date_key(F.to_date(TS)).alias("_key")).distinct()
-            keyed = all_rows.withColumn("_key", date_key(F.to_date(TS)))
-            affected = keyed.join(F.broadcast(touched), keyed["_key"].eqNullSafe(touched["_key"]), "left_semi")
-            _rewrite_partitions(daily_summary(affected.drop("_key")), self.layout.daily, "DATE_KEY")
+            totals = self._with_earlier(daily_totals(new_rows), f"{self.layout.daily}_totals", "DATE_KEY", batch_id)
+            _rewrite_partitions(report_of_totals(add_totals(totals, REPORT_KEYS)), self.layout.daily, "DATE_KEY")
         if self.hourly:
-            touched = new_rows.where(F.col(TS).isNotNull()).select(F.to_date(TS).alias("_day")).distinct()
-            dated = all_rows.where(F.col(TS).isNotNull()).withColumn("_day", F.to_date(TS))
-            affected = dated.join(F.broadcast(touched), "_day", "left_semi").drop("_day")
-            report = hourly_departures(affected).withColumn("WINDOW_DATE", F.to_date("WINDOW_START"))
+            totals = hourly_totals(new_rows).withColumn("WINDOW_DATE", F.to_date("WINDOW_START"))
+            totals = self._with_earlier(totals, f"{self.layout.hourly}_totals", "WINDOW_DATE", batch_id)
+            report = hourly_departures(totals.drop("WINDOW_DATE")).withColumn("WINDOW_DATE", F.to_date("WINDOW_START"))
             _rewrite_partitions(report, self.layout.hourly, "WINDOW_DATE")
 
+    @staticmethod
+    def _with_earlier(new: DataFrame, path: str, day: str, batch_id: int) -> DataFrame:
+        """Stores the batch's totals and returns those of all batches for the days in it."""
+        new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        spark, schema = new.sparkSession, new.schema
+        touched = spark.read.schema(schema).parquet(f"{path}/batch={batch_id}").select(F.col(day).alias("_day")).distinct()
+        stored = spark.read.schema(schema).parquet(path).drop("batch")
+        return stored.join(F.broadcast(touched), F.col(day).eqNullSafe(F.col("_day")), "left_semi")
+
 
 def run_landing_stream(
     spark: SparkSession,
