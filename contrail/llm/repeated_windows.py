@@ -23,6 +23,8 @@ from contrail.llm.text_arrays import BYTE_CODES, NOT_SPACE, RangeHash, expand, f
 BUCKETS_PER_PARTITION = 4
 #: Text whose equal strings are found before the shuffle.
 PACKED_BYTES = 2 << 20
+#: Text of a bucket that is compared at a time; sorting it takes many times its size.
+COMPARED_BYTES = 8 << 20
 _ZSTD = pa.Codec("zstd", compression_level=3)
 
 
@@ -61,8 +63,12 @@ def _packed(numbers: np.ndarray | bytes) -> bytes:
     return len(raw).to_bytes(8, "little") + _ZSTD.compress(raw, asbytes=True)
 
 
+def _size(blob: bytes) -> int:
+    return int.from_bytes(blob[:8], "little")
+
+
 def _unpacked(blob: bytes) -> bytes:
-    return _ZSTD.decompress(blob[8:], int.from_bytes(blob[:8], "little"), asbytes=True)
+    return _ZSTD.decompress(blob[8:], _size(blob), asbytes=True)
 
 
 def _joined(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -118,17 +124,27 @@ def _pack_slice(kind: Windows, buckets: int, ids: np.ndarray, data: np.ndarray,
         yield int(ids[0]) % buckets, None, None, _packed(repeats)
 
 
-def _read_runs(table: pa.Table) -> Runs:
-    """The packed strings whose gram another one has; the rest hold no repeated window."""
-    blobs = [np.frombuffer(_unpacked(x), np.int64).reshape(5, -1) for x in table["runs"].to_pylist() if x]
-    data = [np.frombuffer(_unpacked(x), np.uint8) for x in table["strings"].to_pylist() if x]
-    runs, data = np.concatenate(blobs, axis=1), np.concatenate(data)
-    runs[3] += runs[2]
+def _read_runs(packed: list[tuple[bytes, bytes]], part: int, parts: int) -> Runs:
+    """The packed strings of one part of the grams whose gram another one has; the rest hold no
+    repeated window."""
+    numbers, low, owner = [], [], []
+    for place, (blob, _) in enumerate(packed):
+        runs = np.frombuffer(_unpacked(blob), np.int64).reshape(5, -1)
+        size = runs[2] + runs[3]
+        chosen = runs[4] % parts == part
+        numbers.append(np.concatenate([runs[:3, chosen], size[None, chosen], runs[4:, chosen]]))
+        low.append((np.cumsum(size) - size)[chosen])
+        owner.append(np.full(len(low[-1]), place))
+    runs, low, owner = np.concatenate(numbers, axis=1), np.concatenate(low), np.concatenate(owner)
     _, group, times = np.unique(runs[4], return_inverse=True, return_counts=True)
     chosen = times[group] > 1
-    low = (np.cumsum(runs[3]) - runs[3])[chosen]
-    runs = runs[:, chosen]
-    return Runs(*runs, data[expand(low, runs[3])])
+    runs, low = runs[:, chosen], low[chosen]
+    bounds = np.searchsorted(owner[chosen], np.arange(len(packed) + 1))
+    data = [np.zeros(0, np.uint8)]
+    for (_, blob), a, b in zip(packed, bounds, bounds[1:]):
+        if a < b:
+            data.append(np.frombuffer(_unpacked(blob), np.uint8)[expand(low[a:b], runs[3, a:b])])
+    return Runs(*runs, np.concatenate(data))
 
 
 def _later_windows(runs: Runs, labels: np.ndarray) -> np.ndarray:
@@ -146,6 +162,17 @@ def _later_windows(runs: Runs, labels: np.ndarray) -> np.ndarray:
     return _joined(doc[later], start[later], np.ones(len(later), np.int64))
 
 
+def later_ranges(packed: list[tuple[bytes, bytes]], label: Callable[[Runs], np.ndarray], limit: int = COMPARED_BYTES) -> Iterator[np.ndarray]:
+    """Ranges (doc, start, count) of a bucket's windows that an earlier one equals, from its packed
+    runs and strings. Equal windows share a gram, so about ``limit`` bytes are compared at a time,
+    however much text the bucket holds."""
+    parts = 1 + sum(_size(strings) for _, strings in packed) // limit
+    for part in range(parts):
+        runs = _read_runs(packed, part, parts)
+        if len(runs.doc):
+            yield _later_windows(runs, label(runs))
+
+
 def repeated_windows(
     docs: DataFrame,
     kind: Windows,
@@ -178,10 +205,9 @@ def repeated_windows(
 
     def compare(table: pa.Table) -> pa.Table:
         found = [np.frombuffer(_unpacked(x), np.int64).reshape(-1, 3) for x in table["repeats"].to_pylist() if x]
-        if table["runs"].null_count < len(table):
-            runs = _read_runs(table)
-            if len(runs.doc):
-                found.append(_later_windows(runs, label(runs)))
+        packed = [(runs, strings) for runs, strings in zip(table["runs"].to_pylist(), table["strings"].to_pylist()) if runs]
+        if packed:
+            found.extend(later_ranges(packed, label))
         doc, start, count = np.concatenate([np.zeros((0, 3), np.int64), *found]).T
         return pa.table({"doc_id": doc, "start": start, "count": count})
 

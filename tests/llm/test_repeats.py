@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from contrail.llm.passage_dedup import drop_repeated_passages
-from contrail.llm.suffix_dedup import drop_repeated_strings, suffix_array
+from contrail.llm.repeated_windows import Windows, _pack_slice, later_ranges
+from contrail.llm.suffix_dedup import _string_labels, drop_repeated_strings, suffix_array
 
 SCHEMA = "doc_id long, text string, ranges string, n_words string"
 
@@ -77,6 +78,28 @@ def test_repeated_rows_and_missing_ids(spark):
     assert drop_repeated_strings(frame.limit(0)).count() == 0
 
 
+def test_a_large_bucket_is_compared_in_small_parts():
+    random = np.random.default_rng(3)
+    texts = [random.integers(97, 123, 4000).astype(np.uint8) for _ in range(4)]
+    packed = []
+    for n in range(8):
+        rows = _pack_slice(Windows(length=30, gram=8, words=False), 1, np.array([n]), texts[n % 4], np.array([0, 4000]))
+        packed += [(runs, strings) for _, runs, strings, _ in rows if runs]
+    sizes = []
+
+    def label(runs):
+        sizes.append(len(runs.data))
+        return _string_labels(30)(runs)
+
+    def windows(limit):
+        return sorted((doc, at) for found in later_ranges(packed, label, limit) for doc, start, count in found for at in range(start, start + count))
+
+    whole = windows(1 << 40)
+    assert whole == [(doc, at) for doc in range(4, 8) for at in range(3971)]
+    total = sizes.pop()
+    assert windows(total // 10) == whole and max(sizes) < total / 4
+
+
 @pytest.mark.parametrize("codes", [1, 2, 5, 200])
 @pytest.mark.parametrize("length", [0, 1, 2, 50, 3000])
 def test_suffix_array_is_sorted(codes, length):
