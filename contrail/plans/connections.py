@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.measures import rate
 from contrail.functions.temporal import clock_minutes, month_key
 from contrail.operators.rotations import DAY_KEYS, chains_to_previous, not_flag, ordered_legs
+from contrail.operators.spread import ROWS_A_PARTITION, spread
 from contrail.plans.silver import cleaned_flights
 from contrail.sources.tables import read_input
 
@@ -24,12 +27,65 @@ def _minute(ts: str) -> Column:
 def scheduled_flights(flights: DataFrame) -> DataFrame:
     """Distinct flights that were not cancelled, with the minutes since 1970 at which they leave and
     arrive by schedule. An arrival before the departure is on the next day."""
-    flown = cleaned_flights(flights.where(not_flag("CANCELLED")).distinct())
+    flown = cleaned_flights(spread(flights, *flights.columns).where(not_flag("CANCELLED")).distinct())
     flown = flown.where(F.col("SCHEDULED_DEPARTURE_TS").isNotNull() & F.col("SCHEDULED_ARRIVAL_TS").isNotNull())
     leaves, arrives = _minute("SCHEDULED_DEPARTURE_TS"), _minute("SCHEDULED_ARRIVAL_TS")
     return flown.withColumns({"leaves": leaves, "arrives": F.when(arrives < leaves, arrives + MINUTES_A_DAY).otherwise(arrives)})
 
 
+def count_below(values: np.ndarray, low: np.ndarray, high: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """How many of ``values[low:high]`` are below ``limit``, for each range and limit.
+
+    Values become ranks, which are split by one bit after the other, in place order. A range stays
+    a range in both halves, so the work grows with the ranges and not with their lengths.
+    """
+    ascending = np.sort(values)
+    ranks, limit = np.searchsorted(ascending, values), np.searchsorted(ascending, limit)
+    below = np.zeros(len(low), np.int64)
+    for bit in reversed(range(len(values).bit_length())):
+        upper = (ranks >> bit & 1).astype(bool)
+        zeros = np.concatenate([[0], np.cumsum(~upper)])
+        low_zeros, high_zeros = zeros[low], zeros[high]
+        goes_up = (limit >> bit & 1).astype(bool)
+        below += np.where(goes_up, high_zeros - low_zeros, 0)
+        low = np.where(goes_up, zeros[-1] + low - low_zeros, low_zeros)
+        high = np.where(goes_up, zeros[-1] + high - high_zeros, high_zeros)
+        ranks = np.concatenate([ranks[~upper], ranks[upper]])
+    return below
+
+
+def _numbered(*columns: pa.ChunkedArray) -> np.ndarray:
+    """0, 1, 2 and so on for the distinct rows of ``columns``."""
+    number = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        values = column.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
+        number = np.unique(number * (len(values) + 1) + values + 1, return_inverse=True)[1]
+    return number
+
+
+def _count_connections(table: pa.Table, shortest: int, longest: int) -> pa.Table:
+    """Connections and missed ones of each airport and day in ``table``."""
+    onward, minute, actual, day = (table[c].to_numpy() for c in ("onward", "minute", "actual", "day"))
+    minute = minute - day * MINUTES_A_DAY + longest
+    place = _numbered(table["AIRPORT"], table["day"])
+    _, where = np.unique(place, return_index=True)
+    pairs, missed = np.zeros((2, len(where)), np.int64)
+    known = table["TAIL_NUMBER"].is_valid().to_numpy()
+    # Pairs back to the origin and pairs of one aircraft are taken off, those that are both only once.
+    for same, sign in (((), 1), (("other",), -1), (("TAIL_NUMBER",), -1), (("other", "TAIL_NUMBER"), 1)):
+        group = _numbered(table["AIRPORT"], table["day"], *(table[c] for c in same)) * (MINUTES_A_DAY + 2 * longest + 1) + minute
+        counts = known if "TAIL_NUMBER" in same else np.ones(len(known), bool)
+        first, second = np.flatnonzero(counts & ~onward), np.flatnonzero(counts & onward)
+        second = second[np.argsort(group[second], kind="stable")]
+        low = np.searchsorted(group[second], group[first] + shortest)
+        high = np.searchsorted(group[second], group[first] + longest, "right")
+        met = low < high
+        first, low, high = first[met], low[met], high[met]
+        np.add.at(pairs, place[first], sign * (high - low))
+        np.add.at(missed, place[first], sign * count_below(actual[second], low, high, actual[first]))
+    return pa.table({"AIRPORT": table["AIRPORT"].take(where), "day": day[where], "pairs": pairs, "missed": missed})
+
+
 def missed_connections(flights: DataFrame, shortest: int = SHORTEST_CONNECTION_MIN, longest: int = LONGEST_CONNECTION_MIN) -> DataFrame:
     """Per airport and month of the onward flight: connections, and those that delays broke.
 
@@ -37,39 +93,28 @@ def missed_connections(flights: DataFrame, shortest: int = SHORTEST_CONNECTION_M
     later by schedule, on another aircraft and not back to where the first came from. It is
     missed if the first arrived after the second had left.
 
-    Connections are counted, never listed. Flights of equal times are first counted together,
-    so the work at an airport is bounded by the minutes of a day, not by its traffic. Pairs
-    back to the origin and pairs of one aircraft are counted in the same way and taken off.
+    Connections are counted, never listed. Flights meet at their airport on the day of the onward
+    flight, and some of these days are counted at a time.
     """
-    flown = scheduled_flights(flights)
-    width = longest - shortest + 1
-    inbound = flown.where(F.col("ARRIVAL_DELAY").isNotNull()).select(
-        F.col("DESTINATION_AIRPORT").alias("AIRPORT"), F.col("ORIGIN_AIRPORT").alias("other"), "TAIL_NUMBER",
-        "arrives", (F.col("arrives") + F.col("ARRIVAL_DELAY")).alias("arrived"),
-    )
-    outbound = flown.where(F.col("DEPARTURE_DELAY").isNotNull()).select(
-        F.col("ORIGIN_AIRPORT").alias("AIRPORT"), F.col("DESTINATION_AIRPORT").alias("other"), "TAIL_NUMBER",
-        month_key("SCHEDULED_DEPARTURE_TS").alias("YEAR_MONTH"), "leaves", (F.col("leaves") + F.col("DEPARTURE_DELAY")).alias("left"),
+    number = 1 + flights.count() // ROWS_A_PARTITION
+    columns = ["onward", "AIRPORT", "other", "minute", "actual"]
+    ends = {
+        False: ("DESTINATION_AIRPORT", "ORIGIN_AIRPORT", "arrives", F.col("arrives") + F.col("ARRIVAL_DELAY")),
+        True: ("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "leaves", F.col("leaves") + F.col("DEPARTURE_DELAY")),
+    }
+    both = F.array(*(F.struct(F.lit(onward).alias("onward"), *((F.col(c) if isinstance(c, str) else c).alias(n) for n, c in zip(columns[1:], end))) for onward, end in ends.items()))
+    calls = scheduled_flights(flights).select("TAIL_NUMBER", F.inline(both)).where("actual is not null")
+    days = (F.floor((F.col("minute") + F.when(F.col("onward"), 0).otherwise(m)) / MINUTES_A_DAY) for m in (shortest, longest))
+    calls = calls.withColumn("day", F.explode(F.sequence(*days)))
+
+    def count(table: pa.Table) -> pa.Table:
+        return _count_connections(table, shortest, longest)
+
+    counted = calls.groupBy(F.pmod(F.xxhash64("AIRPORT", "day"), F.lit(number)).alias("bucket")).applyInArrow(
+        count, "AIRPORT string, day long, pairs long, missed long"
     )
-
-    def counted(same: list[str], sign: int) -> DataFrame:
-        """Signed number of pairs that agree in the columns ``same``."""
-        keys = ["AIRPORT", *same]
-        first = inbound.groupBy(*keys, "arrives", "arrived").agg(F.count(F.lit(1)).alias("n_first"))
-        # The onward flights of an arrival lie in one or two blocks of time.
-        blocks = F.array_distinct(F.array(*(F.floor((F.col("arrives") + m) / width) for m in (shortest, longest))))
-        first = first.withColumn("block", F.explode(blocks))
-        second = outbound.groupBy(*keys, "YEAR_MONTH", "leaves", "left").agg(F.count(F.lit(1)).alias("n_second"))
-        second = second.withColumn("block", F.floor(F.col("leaves") / width))
-        pairs = first.join(second, [*keys, "block"]).where((F.col("leaves") - F.col("arrives")).between(shortest, longest))
-        number = F.col("n_first") * F.col("n_second") * sign
-        return pairs.groupBy("AIRPORT", "YEAR_MONTH").agg(
-            F.sum(number).alias("pairs"), F.sum(F.when(F.col("arrived") > F.col("left"), number).otherwise(0)).alias("missed")
-        )
-
-    parts = counted([], 1).unionByName(counted(["other"], -1)).unionByName(counted(["TAIL_NUMBER"], -1))
-    parts = parts.unionByName(counted(["other", "TAIL_NUMBER"], 1))
-    total = parts.groupBy("AIRPORT", "YEAR_MONTH").agg(F.sum("pairs").alias("CONNECTIONS"), F.sum("missed").alias("MISSED"))
+    month = month_key(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int"))).alias("YEAR_MONTH")
+    total = counted.groupBy("AIRPORT", month).agg(F.sum("pairs").alias("CONNECTIONS"), F.sum("missed").alias("MISSED"))
     return total.where(F.col("CONNECTIONS") > 0).withColumn("MISSED_RATE", rate("MISSED", "CONNECTIONS"))
 
 
