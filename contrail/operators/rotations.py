@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail import schemas
+from contrail.operators.spread import spread
 
 DAY_KEYS = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
 # Leg order within a day; the remaining flight columns only break ties between rows that
@@ -24,31 +25,30 @@ def not_flag(column: str) -> F.Column:
 
 
 def daily_legs(flights: DataFrame) -> DataFrame:
-    """Distinct operated flights that can be placed in a rotation.
-
-    Exact repeated rows count once; the tail, the date parts and the scheduled departure
-    must be present and the flight not cancelled.
-    """
-    required = [F.col(c).isNotNull() for c in DAY_KEYS + ["SCHEDULED_DEPARTURE"]]
-    cond = required[0]
-    for c in required[1:]:
-        cond = cond & c
-    return flights.distinct().where(cond & not_flag("CANCELLED"))
+    """Operated flights that can be placed in a rotation: the tail, the date parts and the
+    scheduled departure must be present and the flight not cancelled."""
+    return flights.dropna(subset=[*DAY_KEYS, "SCHEDULED_DEPARTURE"]).where(not_flag("CANCELLED"))
 
 
-def leg_window() -> Window:
-    tie_breakers = [c for c in schemas.FLIGHTS.fieldNames() if c not in DAY_KEYS + LEG_ORDER]
+def leg_window(columns: list[str]) -> Window:
+    """An aircraft's day in order. All ``columns`` take part, so only exact copies are ties."""
+    tie_breakers = [c for c in dict.fromkeys([*schemas.FLIGHTS.fieldNames(), *columns]) if c not in DAY_KEYS + LEG_ORDER]
     order = [F.col(c).asc_nulls_last() for c in LEG_ORDER + tie_breakers]
     return Window.partitionBy(*DAY_KEYS).orderBy(*order)
 
 
 def ordered_legs(flights: DataFrame) -> DataFrame:
     """Legs with their 1-based position ``LEG`` and the previous leg's destination, scheduled
-    clocks, arrival delay and departure delay (NULL on the first leg)."""
-    w = leg_window()
-    return daily_legs(flights).withColumns(
+    clocks, arrival delay and departure delay (NULL on the first leg).
+
+    Exact repeated rows count once. They are neighbours in the order, so they are dropped there
+    and flights are shuffled only once.
+    """
+    w = leg_window(flights.columns)
+    legs = daily_legs(spread(flights, *DAY_KEYS)).withColumns(
         {
-            "LEG": F.row_number().over(w).cast("int"),
+            "LEG": F.dense_rank().over(w).cast("int"),
+            "_first_copy": F.row_number().over(w) == F.rank().over(w),
             "PREV_DESTINATION": F.lag("DESTINATION_AIRPORT").over(w),
             "PREV_SCHEDULED_DEPARTURE": F.lag("SCHEDULED_DEPARTURE").over(w),
             "PREV_SCHEDULED_ARRIVAL": F.lag("SCHEDULED_ARRIVAL").over(w),
@@ -56,6 +56,7 @@ def ordered_legs(flights: DataFrame) -> DataFrame:
             "PREV_DEPARTURE_DELAY": F.lag("DEPARTURE_DELAY").over(w),
         }
     )
+    return legs.where("_first_copy").drop("_first_copy")
 
 
 def chains_to_previous() -> F.Column:
