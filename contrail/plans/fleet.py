@@ -10,6 +10,7 @@ from contrail import schemas
 from contrail.functions.measures import rounded_mean, rounded_ratio
 from contrail.functions.temporal import clock_minutes
 from contrail.operators.rotations import DAY_KEYS, chains_to_previous, not_flag, ordered_legs
+from contrail.operators.spread import spread
 from contrail.sources.tables import read_input
 
 LATE_MIN = 15
@@ -86,7 +87,7 @@ def aircraft_utilization(flights: DataFrame) -> DataFrame:
     """Monthly legs, airborne minutes, miles, active days and airports per aircraft."""
     keys = ["TAIL_NUMBER", "YEAR", "MONTH"]
     flown = (
-        flights.distinct()
+        spread(flights, *flights.columns).distinct()
         .where(F.col("TAIL_NUMBER").isNotNull() & F.col("YEAR").isNotNull() & F.col("MONTH").isNotNull())
         .where(not_flag("CANCELLED") & not_flag("DIVERTED"))
     )
