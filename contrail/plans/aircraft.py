@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contrail.functions.temporal import date_from_parts, timestamp_from_parts
 from contrail.operators.ordered import numbered_in_order
 from contrail.operators.rotations import not_flag
+from contrail.operators.spread import spread
 from contrail.sources.tables import read_input
 
 TS = "SCHEDULED_DEPARTURE_TS"
@@ -58,7 +59,8 @@ def aircraft_carrier_history(flights: DataFrame) -> DataFrame:
     the interval before them, and the last interval is open.
     """
     carrier = F.upper(F.trim("AIRLINE"))
-    known = flights.withColumn("AIRLINE", carrier).distinct().withColumn("_day", date_from_parts("YEAR", "MONTH", "DAY"))
+    known = flights.withColumn("AIRLINE", carrier)
+    known = spread(known, *known.columns).distinct().withColumn("_day", date_from_parts("YEAR", "MONTH", "DAY"))
     counts = known.where(F.col("_day").isNotNull()).dropna(subset=["TAIL_NUMBER", "AIRLINE"]).groupBy("TAIL_NUMBER", "_day", "AIRLINE").agg(F.count(F.lit(1)).alias("n"))
     days = counts.groupBy("TAIL_NUMBER", "_day").agg(F.min(F.struct(-F.col("n"), "AIRLINE")).alias("most"), F.sum("n").alias("n"))
     days = days.select("TAIL_NUMBER", "_day", "n", F.col("most.AIRLINE").alias("CARRIER"), (F.col("n") + F.col("most.col1")).alias("others"))
