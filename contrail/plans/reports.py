@@ -17,6 +17,7 @@ from contrail.functions.measures import on_time_count, rate, rate_difference, ro
 from contrail.functions.temporal import iso_weekday, month_key, previous_month_key
 from contrail.operators.lookups import checked_broadcast
 from contrail.operators.percentiles import nearest_rank_percentiles
+from contrail.operators.spread import ROWS_A_PARTITION, spread
 from contrail.plans.gold import calendar_dimension, daily_summary, exact_round_sql, mean_sql
 from contrail.plans.silver import AIRPORTS_SILVER_SQL, airports_silver, build_silver, silver_from_folder, with_silver
 from contrail.sources.tables import read_flight_inputs, read_input
@@ -700,7 +701,9 @@ def punctuality_cube(silver: DataFrame) -> DataFrame:
     multiplied for the sixteen levels.
     """
     base = _scheduled(silver).withColumns({"YEAR_MONTH": month_key(TS), "TIPO_RUTA": distance_band("DISTANCE")})
-    counted = base.groupBy(*CUBE_DIMENSIONS, "TAIL_NUMBER").agg(
+    base = base.select(*CUBE_DIMENSIONS, "TAIL_NUMBER", "CANCELLED", "ARRIVAL_DELAY")
+    # A task holds each of its rows once for every level.
+    counted = spread(base, *CUBE_DIMENSIONS, "TAIL_NUMBER", size=ROWS_A_PARTITION // 4).groupBy(*CUBE_DIMENSIONS, "TAIL_NUMBER").agg(
         F.count(F.lit(1)).alias("flights"), F.count_if(F.col("CANCELLED") == 1).alias("cancelled"), on_time_count("ARRIVAL_DELAY").alias("on_time")
     )
     broken_down_by = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
