@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from contrail.functions.temporal import iso_weekday
 from contrail.operators.lookups import checked_broadcast
 from contrail.operators.percentiles import nearest_rank_percentiles
+from contrail.operators.spread import spread
 from contrail.plans.incremental import upsert_flights_silver_query
 from contrail.plans.silver import silver_from_folder
 from contrail.session import checkpoint_root, scratch_path
@@ -74,6 +75,7 @@ def fit_and_store(silver_rows: DataFrame, label: Column, model_path: str) -> Non
     """Fit the classifier to ``label`` on all given flights and store it under ``model_path``,
     in place of a model that lies there."""
     rows = scheduled_features(silver_rows).withColumn("_label", label.cast("double"))
+    rows = spread(rows.select(*CATEGORICAL, *NUMERIC, "_label"))
     classifier_pipeline("_label").fit(rows).write().overwrite().save(model_path)
 
 
