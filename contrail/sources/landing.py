@@ -88,9 +88,11 @@ def clean_line(line: Column | str = "line") -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line: split on commas outside double quotes, enclosing quotes
-    removed, empty fields NULL; the text between the quotes is kept exactly."""
+    removed, empty fields NULL; the text between the quotes is kept exactly. Only lines with a
+    quote need the pattern."""
     unquoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
-    return F.transform(unquoted, lambda f: F.when(f != "", f))
+    fields = F.when(F.contains(text, F.lit('"')), unquoted).otherwise(F.split(text, ",", -1))
+    return F.transform(fields, lambda f: F.when(f != "", f))
 
 
 def header_names(text: Column) -> Column:
@@ -98,28 +100,28 @@ def header_names(text: Column) -> Column:
     return F.transform(F.split(text, ",", -1), lambda f: F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header text, names as written, and names in upper case."""
+def file_headers(lines: DataFrame, schema: StructType = schemas.FLIGHTS) -> DataFrame:
+    """One row per file: its header text, names as written, names in upper case, and at which of
+    them each column of ``schema`` stands, from 0. Of a name that the header repeats, the first
+    place counts; -1 is for an absent one. Places are found here, once for all lines of a file."""
     first = lines.where(F.col("line_no") == 1).select(
         "file_name", clean_line("line").alias("_header")
     )
     names = header_names(F.col("_header"))
-    return first.select(
-        "file_name",
-        "_header",
-        names.alias("_names"),
-        F.transform(names, lambda n: F.upper(F.trim(n))).alias("_columns"),
-    )
+    columns = F.transform(names, lambda n: F.upper(F.trim(n)))
+    places = F.array(*[F.array_position(columns, f.name.upper()).cast("int") - 1 for f in schema.fields])
+    return first.select("file_name", "_header", names.alias("_names"), columns.alias("_columns"), places.alias("_places"))
 
 
-def tagged_lines(lines: DataFrame) -> DataFrame:
-    """Every line after a file's first, with its header and parsed fields attached.
+def tagged_lines(lines: DataFrame, schema: StructType = schemas.FLIGHTS) -> DataFrame:
+    """Every line after a file's first, with its header and parsed fields attached, and the places of
+    the columns of ``schema`` among them.
 
     Adds ``_text`` (no carriage return), ``_fields``, ``_names``, ``_columns`` and
     ``_kind``: ``empty``, ``header`` (a repeated header, ignoring case), ``field_count``
     (field count unlike the header's) or ``data``.
     """
-    headers = checked_broadcast(file_headers(lines))
+    headers = checked_broadcast(file_headers(lines, schema))
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name")
     text = clean_line("line")
     body = body.withColumns({"_text": text})
@@ -133,20 +135,10 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
     return body.withColumn("_kind", kind)
 
 
-def field_of(column: str) -> Column:
-    """The raw text of declared ``column`` on a tagged line, by header position. Of a name
-    that the header repeats, the first place counts."""
-    return F.get(F.col("_fields"), _position(column) - 1)
-
-
-def _position(column: str) -> Column:
-    """Place of ``column`` in the header, from 1; 0 if it is absent."""
-    return F.array_position("_columns", column.upper()).cast("int")
-
-
 def with_raw_fields(tagged: DataFrame, schema: StructType) -> DataFrame:
-    """Adds ``_raw_<column>``: the text of each declared column, looked up once per line."""
-    return tagged.select("*", *[field_of(f.name).alias(f"_raw_{f.name}") for f in schema.fields])
+    """Adds ``_raw_<column>``: the text of each column of ``schema``, which ``tagged_lines`` was given."""
+    raw = [F.get("_fields", F.get("_places", F.lit(n))).alias(f"_raw_{f.name}") for n, f in enumerate(schema.fields)]
+    return tagged.select("*", *raw)
 
 
 def typed_value(column: str, dtype) -> Column:
@@ -178,11 +170,11 @@ def parse_flights(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def parse_airlines(lines: DataFrame) -> DataFrame:
-    return parse_rows(tagged_lines(lines.where(F.col("file_name") == AIRLINES_FILE)), schemas.AIRLINES)
+    return parse_rows(tagged_lines(lines.where(F.col("file_name") == AIRLINES_FILE), schemas.AIRLINES), schemas.AIRLINES)
 
 
 def parse_airports(lines: DataFrame) -> DataFrame:
-    return parse_rows(tagged_lines(lines.where(F.col("file_name") == AIRPORTS_FILE)), schemas.AIRPORTS)
+    return parse_rows(tagged_lines(lines.where(F.col("file_name") == AIRPORTS_FILE), schemas.AIRPORTS), schemas.AIRPORTS)
 
 
 def rejected_flight_lines(lines: DataFrame) -> DataFrame:

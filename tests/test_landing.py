@@ -57,6 +57,11 @@ def test_parse_flights(spark):
     assert sum(r.DAY is None for r in got) == 1
 
 
+def test_columns_are_placed_once_for_each_file(spark):
+    of_lines = parse_flights(landed(spark))._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin")[0]
+    assert "_places" in of_lines and "array_position" not in of_lines
+
+
 def test_rejected_lines(spark):
     got = {(r.file_name, r.line_no): (r.REASON, r.FIELD) for r in rejected_flight_lines(landed(spark)).collect()}
     a = "raw/flights/2015-01/a.csv"
