@@ -63,7 +63,8 @@ def numbered_lines(located: DataFrame, parent: str) -> DataFrame:
     """Numbers ``located_lines`` within their files and names the files relative to ``parent``.
 
     Large files are read in splits. Each split numbers its own lines, and the line counts of a
-    file's earlier splits are added, so no task sees a whole file. Empty lines count, also at the end.
+    file's earlier splits are added, so no task sees a whole file. There is one small row for each
+    split, so these are broadcast and lines stay where they were read. Empty lines count, also at the end.
     """
     above = re.sub(SCHEME, "", parent).rstrip("/") + "/"
     lines = located.withColumn("_id", F.monotonically_increasing_id())
@@ -72,7 +73,7 @@ def numbered_lines(located: DataFrame, parent: str) -> DataFrame:
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
     path = F.url_decode(F.replace(F.regexp_replace("_path", SCHEME, ""), F.lit("+"), F.lit("%2B")))
     name = F.substring(path, F.instr(path, above) + len(above), F.length(path))
-    return lines.join(blocks, ["_path", "_block"]).select(
+    return lines.join(F.broadcast(blocks), ["_path", "_block"]).select(
         name.alias("file_name"),
         "landed_at",
         (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"),

@@ -127,9 +127,10 @@ class LandedBatchProcessor:
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
-        lines = numbered_lines(files, self.parent)
+        lines = numbered_lines(files, self.parent).persist()  # files are read once for both outputs
         parse_flights(lines).write.mode("overwrite").parquet(f"{self.layout.bronze}/batch={batch_id}")
         rejected_flight_lines(lines).write.mode("overwrite").parquet(f"{self.layout.quarantine}/batch={batch_id}")
+        lines.unpersist()
         if not (self.daily or self.hourly):
             return
         new_rows = flights_silver(

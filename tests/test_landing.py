@@ -2,7 +2,7 @@
 
 from contrail import schemas
 from contrail.plans.landing import infer_csv_schema, resend_file_detection, validate_csv_headers
-from contrail.sources.landing import parse_flights, rejected_flight_lines
+from contrail.sources.landing import located_lines, numbered_lines, parse_flights, rejected_flight_lines
 
 HEADER = ",".join(schemas.FLIGHTS.fieldNames())
 REORDERED = ",".join(reversed(schemas.FLIGHTS.fieldNames()))
@@ -62,6 +62,13 @@ def test_columns_are_placed_once_for_each_file(spark):
     assert "_places" in of_lines and "array_position" not in of_lines
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x\n\ny\n")
+    lines = numbered_lines(located_lines(spark.read.option("lineSep", "\n").text(str(tmp_path))), str(tmp_path))
+    assert "Hint=(strategy=broadcast)" in lines._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.file_name, r.line_no, r.line) for r in lines.collect()) == [("a.csv", 1, "x"), ("a.csv", 2, ""), ("a.csv", 3, "y")]
+
+
 def test_rejected_lines(spark):
     got = {(r.file_name, r.line_no): (r.REASON, r.FIELD) for r in rejected_flight_lines(landed(spark)).collect()}
     a = "raw/flights/2015-01/a.csv"
