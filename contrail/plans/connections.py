@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from contrail.functions.measures import rate
 from contrail.functions.temporal import clock_minutes, month_key
 from contrail.operators.rotations import DAY_KEYS, chains_to_previous, not_flag, ordered_legs
-from contrail.operators.spread import ROWS_A_PARTITION, spread
+from contrail.operators.spread import ROWS_A_PARTITION, partitions_for, spread
 from contrail.plans.silver import cleaned_flights
 from contrail.sources.tables import read_input
 
@@ -123,8 +123,9 @@ def airport_gate_demand(flights: DataFrame) -> DataFrame:
     first so, and for how many minutes.
 
     A turn holds a gate from its scheduled arrival to its scheduled departure, both minutes
-    included. Turns are summed to changes per minute before any is put in order, so a busy
-    airport's day is never more rows than it has minutes.
+    included. Turns meet at their airport's day, in partitions that follow the flights. They are
+    summed to changes per minute before any is put in order, so a busy airport's day is never
+    more rows than it has minutes.
     """
     legs = ordered_legs(flights).where(chains_to_previous() & (F.col("PREV_SCHEDULED_ARRIVAL") >= F.col("PREV_SCHEDULED_DEPARTURE")))
     turns = legs.withColumns({"_from": clock_minutes("PREV_SCHEDULED_ARRIVAL"), "_to": clock_minutes("SCHEDULED_DEPARTURE")})
@@ -132,7 +133,8 @@ def airport_gate_demand(flights: DataFrame) -> DataFrame:
         F.struct(F.col("_from").alias("minute"), F.lit(1).alias("change")), F.struct((F.col("_to") + 1).alias("minute"), F.lit(-1).alias("change"))
     )
     day = ["AIRPORT", *DAY_KEYS[1:]]
-    changes = turns.where("_from <= _to").select(F.col("ORIGIN_AIRPORT").alias("AIRPORT"), *DAY_KEYS[1:], F.inline(edges))
+    turns = turns.where("_from <= _to").select(F.col("ORIGIN_AIRPORT").alias("AIRPORT"), *DAY_KEYS[1:], "_from", "_to")
+    changes = turns.repartition(partitions_for(flights), *day).select(*day, F.inline(edges))
     changes = changes.groupBy(*day, "minute").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
     order = Window.partitionBy(*day).orderBy("minute")
     levels = changes.select(*day, "minute", "begun", F.sum("change").over(order).alias("gates"), F.lead("minute").over(order).alias("until"))

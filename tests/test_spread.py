@@ -6,7 +6,7 @@ from contrail import schemas
 from contrail.operators.rotations import ordered_legs
 from contrail.operators.spread import spread
 from contrail.plans.aircraft import aircraft_carrier_history
-from contrail.plans.connections import count_below, missed_connections
+from contrail.plans.connections import airport_gate_demand, count_below, missed_connections
 from contrail.plans.fleet import aircraft_utilization
 
 
@@ -19,11 +19,12 @@ def test_partitions_follow_the_rows(spark):
     assert spread(spark.range(1000), size=10).count() == 1000
 
 
-def test_legs_are_shuffled_once_and_copies_count_once(spark):
-    def leg(clock, origin, destination):
-        values = dict(YEAR=2015, MONTH=1, DAY=1, TAIL_NUMBER="N1", SCHEDULED_DEPARTURE=clock, ORIGIN_AIRPORT=origin, DESTINATION_AIRPORT=destination)
-        return tuple(values.get(c) for c in schemas.FLIGHTS.fieldNames())
+def leg(clock, origin, destination, **more):
+    values = dict(YEAR=2015, MONTH=1, DAY=1, TAIL_NUMBER="N1", SCHEDULED_DEPARTURE=clock, ORIGIN_AIRPORT=origin, DESTINATION_AIRPORT=destination, **more)
+    return tuple(values.get(c) for c in schemas.FLIGHTS.fieldNames())
+
 
+def test_legs_are_shuffled_once_and_copies_count_once(spark):
     legs = ordered_legs(spark.createDataFrame([leg(900, "BBB", "CCC"), leg(700, "AAA", "BBB"), leg(700, "AAA", "BBB")], schemas.FLIGHTS))
     assert plan_of(legs).count("Exchange") == 1
     assert sorted((r.LEG, r.ORIGIN_AIRPORT, r.PREV_DESTINATION) for r in legs.collect()) == [(1, "AAA", None), (2, "BBB", "BBB")]
@@ -41,3 +42,8 @@ def test_connections_are_counted_without_a_join(spark):
     values, limit = random.integers(-50, 50, 300), random.integers(-60, 60, 200)
     low, high = np.sort(random.integers(0, 301, (2, 200)), axis=0)
     assert count_below(values, low, high, limit).tolist() == [int((values[a:b] < x).sum()) for a, b, x in zip(low, high, limit)]
+
+
+def test_turns_are_shuffled_once_to_their_airports_day(spark):
+    plan = plan_of(airport_gate_demand(spark.createDataFrame([], schemas.FLIGHTS)))
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
