@@ -11,7 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.lookups import checked_broadcast
 from contrail.operators.records import expand_rows
+from contrail.operators.spread import partitions_for
 from contrail.plans.connections import MINUTES_A_DAY, SHORTEST_CONNECTION_MIN, scheduled_flights
 from contrail.plans.silver import cleaned_flights, silver_from_folder
 from contrail.session import checkpoint_root
@@ -109,23 +111,25 @@ def earliest_arrival_itineraries(flights: DataFrame, source: str | None = None,
 
     Round n finds what n flights reach. Only airports that the round before reached earlier than ever are
     changed at, and each leg meets one arrival at most, so a round's work is bounded by the day's legs.
+    These arrivals, at most one for each day and airport, are sent to the legs, which stay where they are.
     ``source`` is the busiest origin by default.
     """
     checkpoint_root(flights.sparkSession)
-    flown = scheduled_flights(flights)
-    legs = flown.select(F.to_date(TS).alias("FLIGHT_DATE"), "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "leaves", "arrives").checkpoint()
+    legs = scheduled_flights(flights).select(F.to_date(TS).alias("FLIGHT_DATE"), "ORIGIN_AIRPORT", F.col("DESTINATION_AIRPORT").alias("AIRPORT"), "leaves", "arrives")
+    earliest = F.min("arrives").alias("arrives")
+    legs = legs.repartition(partitions_for(flights), "FLIGHT_DATE", "ORIGIN_AIRPORT").groupBy("FLIGHT_DATE", "ORIGIN_AIRPORT", "AIRPORT", "leaves")
+    legs = legs.agg(earliest, F.count(F.lit(1)).alias("flights")).checkpoint()
     if source is None:
-        busiest = legs.groupBy("ORIGIN_AIRPORT").count().orderBy(F.desc("count"), "ORIGIN_AIRPORT").first()
+        busiest = legs.groupBy("ORIGIN_AIRPORT").agg(F.sum("flights").alias("flights")).orderBy(F.desc("flights"), "ORIGIN_AIRPORT").first()
         source = busiest and busiest["ORIGIN_AIRPORT"]
-    earliest = F.min("arrives").alias("arrives")
-    usable = legs.groupBy("FLIGHT_DATE", "ORIGIN_AIRPORT", F.col("DESTINATION_AIRPORT").alias("AIRPORT"), "leaves").agg(earliest).where(F.col("AIRPORT") != F.lit(source)).checkpoint()
+    usable = legs.where(F.col("AIRPORT") != F.lit(source)).drop("flights")
     reached = usable.where(F.col("ORIGIN_AIRPORT") == F.lit(source)).groupBy("FLIGHT_DATE", "AIRPORT").agg(earliest)
     best = reached.withColumn("LEGS", F.lit(1)).checkpoint()
     fresh, rounds = best, 1
     while fresh.limit(1).count():
         rounds += 1
         at = fresh.select("FLIGHT_DATE", F.col("AIRPORT").alias("ORIGIN_AIRPORT"), (F.col("arrives") + transfer).alias("ready"))
-        onward = usable.join(at, ["FLIGHT_DATE", "ORIGIN_AIRPORT"]).where("leaves >= ready").groupBy("FLIGHT_DATE", "AIRPORT").agg(earliest)
+        onward = usable.join(checked_broadcast(at), ["FLIGHT_DATE", "ORIGIN_AIRPORT"]).where("leaves >= ready").groupBy("FLIGHT_DATE", "AIRPORT").agg(earliest)
         known = best.select("FLIGHT_DATE", "AIRPORT", F.col("arrives").alias("known"))
         fresh = onward.join(known, ["FLIGHT_DATE", "AIRPORT"], "left").where("known is null or arrives < known").drop("known")
         fresh = fresh.withColumn("LEGS", F.lit(rounds)).checkpoint()

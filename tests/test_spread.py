@@ -8,6 +8,7 @@ from contrail.operators.spread import spread
 from contrail.plans.aircraft import aircraft_carrier_history
 from contrail.plans.connections import airport_gate_demand, count_below, missed_connections
 from contrail.plans.fleet import aircraft_utilization
+from contrail.plans.timetable import earliest_arrival_itineraries
 
 
 def plan_of(frame):
@@ -47,3 +48,12 @@ def test_connections_are_counted_without_a_join(spark):
 def test_turns_are_shuffled_once_to_their_airports_day(spark):
     plan = plan_of(airport_gate_demand(spark.createDataFrame([], schemas.FLIGHTS)))
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_itineraries_leave_the_legs_where_they_are(spark, monkeypatch):
+    flights = spark.createDataFrame([leg(700, "AAA", "BBB", SCHEDULED_ARRIVAL=800), leg(900, "BBB", "CCC", SCHEDULED_ARRIVAL=1000)], schemas.FLIGHTS)
+    plans, store = [], type(flights).checkpoint
+    monkeypatch.setattr(type(flights), "checkpoint", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    assert sorted((r.AIRPORT, r.LEGS) for r in earliest_arrival_itineraries(flights, "AAA").collect()) == [("BBB", 1), ("CCC", 2)]
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "ORIGIN_AIRPORT" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
